@@ -17,7 +17,7 @@ CUSTOMER_COLUMNS = ("folder", "customer", "so", *ATTRIBUTES, "block1", "block2")
 FIRST_ROW_COLUMNS = ("so", *[a for a in ATTRIBUTES if a != "name"], "block1", "block2")
 
 
-def customer_survivorship(base: DataFrame) -> DataFrame:
+def customer_survivorship(base: DataFrame, by: tuple[str, ...] = ("folder",)) -> DataFrame:
     """Reduce conformed Base rows to one record per (folder, customer).
 
     Every column comes from the row with the smallest ``row_no``, blank or
@@ -26,14 +26,14 @@ def customer_survivorship(base: DataFrame) -> DataFrame:
     """
     name = strip_ws("name")
     first = F.min(F.struct("row_no", *FIRST_ROW_COLUMNS, name.alias("first_name"))).alias("_first")
-    grouped = base.groupBy("folder", "customer").agg(
+    grouped = base.groupBy(*by, "customer").agg(
         first,
         F.min(F.when(has_cyrillic(name), name)).alias("_cyr"),
         F.min(F.when(name != "", name)).alias("_any"),
         F.count("*").alias("n_rows"),
     )
     return grouped.select(
-        "folder",
+        *by,
         "customer",
         F.col("_first.so").alias("so"),
         F.coalesce("_cyr", "_any", F.lit("")).alias("name"),

@@ -25,7 +25,7 @@ def build_session(master: str | None = None, app_name: str = "masteraudit", **co
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**AUDIT_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for k, v in {**AUDIT_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 

@@ -56,6 +56,7 @@ def conform_base_rows(base_rows: DataFrame, swaps: DataFrame) -> DataFrame:
     rows = base_rows.join(swaps.select("file_id", "swapped"), "file_id")
     swapped = F.col("swapped")
     return rows.select(
+        "file_id",
         "folder",
         "row_no",
         repair_id("so").alias("so"),

@@ -9,7 +9,7 @@ never through floating point, so long numbers keep all their digits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masteraudit.functions.text import clean_text
@@ -32,15 +32,47 @@ def _col(c: Column | str) -> Column:
 def _scientific_integer(compact: Column) -> Column:
     """Plain digits of a scientific-notation value close to an integer, else null."""
     d12 = compact.try_cast("decimal(38,12)")
-    near12 = F.abs(d12 - F.round(d12, 0)) < F.lit(INTEGER_TOLERANCE).cast("decimal(38,12)")
-    small = F.when(d12.isNotNull() & near12, F.round(d12, 0).cast("decimal(38,0)").cast("string"))
+    nearest = F.round(d12, 0)
+    near = F.abs(d12 - nearest) < F.lit(INTEGER_TOLERANCE).cast("decimal(38,12)")
     # Integers with more than 26 digits do not fit scale 12; they are exact
     # integers when the exponent covers every fractional digit of the mantissa.
     mantissa = F.regexp_extract(compact, r"^[+-]?([0-9]*)\.?([0-9]*)[eE]", 2)
     exponent = F.regexp_extract(compact, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int")
     d0 = compact.try_cast("decimal(38,0)")
-    large = F.when(d0.isNotNull() & (exponent >= F.length(mantissa)), d0.cast("string"))
-    return F.coalesce(small, large)
+    return (
+        F.when(d12.isNotNull(), F.when(near, nearest.cast("decimal(38,0)").cast("string")))
+        .when(d0.isNotNull() & (exponent >= F.length(mantissa)), d0.cast("string"))
+    )
+
+
+def scientific_integer(s: Column | str) -> Column:
+    """For cleaned text in scientific notation close to an integer: its digits; else null."""
+    s = _col(s)
+    compact = F.replace(s, F.lit(" "), F.lit(""))
+    sci = (F.instr(F.lower(s), "e") > 0) & compact.rlike(SCIENTIFIC)
+    return F.when(sci, _scientific_integer(compact))
+
+
+def repair_from_parts(raw: Column | str, s: Column | str, sci: Column | str) -> Column:
+    """``repair_id`` from the raw cell, its cleaned text and ``scientific_integer`` of it."""
+    raw, s, sci = _col(raw), _col(s), _col(sci)
+    repaired = (
+        F.when(raw.isNull(), F.lit(""))
+        .when(is_digits(raw), raw)
+        .when(F.lower(s).isin(*MISSING_ID_WORDS), F.lit(""))
+        .when(sci.isNotNull(), sci)
+        .when(s.endswith(".0"), s.substr(F.lit(1), F.length(s) - 2))
+        .otherwise(s)
+    )
+    # Never null; saying so keeps the optimizer from inferring not-null
+    # filters on joins and pushing copies of this expression below them.
+    return F.coalesce(repaired, F.lit(""))
+
+
+def is_digits(c: Column | str) -> Column:
+    """True for a non-empty text of ASCII digits only."""
+    c = _col(c)
+    return (F.length(c) > 0) & (F.length(F.translate(c, "0123456789", "")) == 0)
 
 
 def repair_id(c: Column | str) -> Column:
@@ -50,22 +82,28 @@ def repair_id(c: Column | str) -> Column:
     plain digits; otherwise one trailing ``.0`` is dropped.  Leading zeros and
     values too large for 38 digits are kept as they are.
     """
+    cleaned = clean_text(c)
+    return repair_from_parts(c, cleaned, scientific_integer(cleaned))
+
+
+def blank_id(c: Column | str) -> Column:
+    """True exactly when ``repair_id(c)`` (and so ``customer_key(c)``) is ''.
+
+    That happens for null, for cells that clean to '' or a null word, and for
+    '.0'; scientific values never repair to ''.  Filtering on this keeps the
+    filter small when the optimizer pushes it below the repair projection.
+    """
     c = _col(c)
-    s = clean_text(c)
-    compact = F.regexp_replace(s, " ", "")
-    sci = s.rlike("[eE]") & compact.rlike(SCIENTIFIC)
-    as_int = _scientific_integer(compact)
-    return (
-        F.when(c.isNull(), F.lit(""))
-        .when(F.lower(s).isin(*MISSING_ID_WORDS), F.lit(""))
-        .when(sci & as_int.isNotNull(), as_int)
-        .otherwise(F.regexp_replace(s, r"\.0\z", ""))
-    )
+    cleaned = clean_text(c)
+    return c.isNull() | F.lower(cleaned).isin("", *MISSING_ID_WORDS) | (cleaned == ".0")
 
 
 def key_of_id(repaired: Column | str) -> Column:
     """Join key of an already repaired identifier: all-digit values lose leading zeros."""
-    return F.regexp_replace(_col(repaired), r"^0+(?=[0-9]+\z)", "")
+    r = _col(repaired)
+    stripped = F.ltrim(r, F.lit("0"))
+    key = F.when(r.startswith("0") & is_digits(r), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(r)
+    return F.coalesce(key, F.lit(""))
 
 
 def customer_key(c: Column | str) -> Column:
@@ -76,4 +114,23 @@ def customer_key(c: Column | str) -> Column:
 def pad10(key: Column | str) -> Column:
     """Ten-digit form of a key of one to nine digits; anything else unchanged."""
     key = _col(key)
-    return F.when(key.rlike(r"^[0-9]{1,9}$"), F.lpad(key, 10, "0")).otherwise(key)
+    return F.when(is_digits(key) & (F.length(key) <= 9), F.lpad(key, 10, "0")).otherwise(key)
+
+
+def with_repaired(df: DataFrame, ids: dict[str, str] | None = None, keys: dict[str, str] | None = None) -> DataFrame:
+    """Replace columns by their repaired ids (``ids``) or customer keys (``keys``).
+
+    Both map an output column to an input column.  The steps are separate
+    projections (cleaned text, scientific value, id, key), so each step reads
+    the previous one's column instead of repeating its work, and every
+    generated expression stays small.
+    """
+    ids, keys = ids or {}, keys or {}
+    targets = {**ids, **keys}
+    out = df.withColumns({f"__raw_{o}": F.col(src) for o, src in targets.items()})
+    out = out.withColumns({f"__clean_{o}": clean_text(f"__raw_{o}") for o in targets})
+    out = out.withColumns({f"__sci_{o}": scientific_integer(f"__clean_{o}") for o in targets})
+    out = out.withColumns({o: repair_from_parts(f"__raw_{o}", f"__clean_{o}", f"__sci_{o}") for o in targets})
+    if keys:
+        out = out.withColumns({o: key_of_id(o) for o in keys})
+    return out.drop(*[f"__{p}_{o}" for o in targets for p in ("raw", "clean", "sci")])

@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 # byte-order mark) become one ordinary space before stripping.
 ODD_SPACE_RUN = r"[\u00a0\u2000-\u200b\ufeff]+"
 
-# Leading or trailing white space as Python's str.strip() sees it: Unicode
-# White_Space plus the information separators U+001C..U+001F.
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# The same characters, one by one, to detect them without a regular expression.
+ODD_SPACE_CHARS = "\u00a0" + "".join(chr(c) for c in range(0x2000, 0x200C)) + "\ufeff"
+
+# White space as Python's str.strip() sees it: tab to carriage return, the
+# information separators U+001C..U+001F, space, U+0085, no-break space,
+# U+1680, U+2000..U+200A, line and paragraph separators, U+202F, U+205F and
+# the ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Cells that spreadsheet readers produce for a missing value (exact case).
 NULL_WORDS_EXACT = ("nan", "None", "none", "<NA>")
@@ -38,12 +47,20 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space; null stays null."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
+
+
+def has_odd_space(c: Column | str) -> Column:
+    """True when the text holds a no-break, typographic or zero-width space."""
+    c = _col(c)
+    return F.length(F.translate(c, ODD_SPACE_CHARS, "")) != F.length(c)
 
 
 def clean_text(c: Column | str) -> Column:
     """Collapse odd space runs to one space, then strip; null gives ''."""
-    return F.coalesce(strip_ws(F.regexp_replace(_col(c), ODD_SPACE_RUN, " ")), F.lit(""))
+    c = _col(c)
+    spaced = F.when(has_odd_space(c), F.regexp_replace(c, ODD_SPACE_RUN, " ")).otherwise(c)
+    return F.coalesce(strip_ws(spaced), F.lit(""))
 
 
 def export_value(c: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masteraudit.functions import code, customer_key, export_value, has_cyrillic, pad10, repair_id
+from masteraudit.functions.ids import blank_id, with_repaired
 from masteraudit.functions.text import clean_text
 from masteraudit.operators import customers as cust
 from masteraudit.operators import diagnostics as diag
@@ -475,9 +476,10 @@ def stale_link_report(spark: SparkSession, folder: str) -> DataFrame:
     """Links found only in older partner files of a folder and role."""
     t = _tables(spark, folder)
     kept = t.partner_links.join(files.failed_folders(t.export_files), "folder", "left_anti")
-    keyed = kept.select(
-        "file_id", "folder", "role", customer_key("customer").alias("customer"), customer_key("partner").alias("partner")
-    ).where((F.col("customer") != "") & (F.col("partner") != ""))
+    listed = kept.where(~blank_id("customer") & ~blank_id("partner"))
+    keyed = with_repaired(listed, keys={"customer": "customer", "partner": "partner"}).select(
+        "file_id", "folder", "role", "customer", "partner"
+    )
     return partners.stale_link_report(keyed, t.export_files)
 
 

@@ -20,8 +20,9 @@ from masteraudit.operators.partners import partner_enrichment, role_chain_join
 from masteraudit.operators.scopes import audit_scope_assignment
 from masteraudit.operators.suggest import bill_to_candidates, bill_to_suggestions, self_billed_ship_tos
 from masteraudit.rules import AuditRules
+from masteraudit.session import small_table
 from masteraudit.sources.files import folder_status, latest_base_file
-from masteraudit.sources.ingest import base_ingest, exception_consolidation, link_ingest
+from masteraudit.sources.ingest import base_ingest, block_swap_counts, exception_consolidation, link_ingest
 from masteraudit.sources.tables import ExportTables
 
 ROLE_REPORT_COLUMNS = [
@@ -62,14 +63,31 @@ class Audit:
         return cls(tables, rules, scopes)
 
     # ---- inputs -------------------------------------------------------
+    # Scopes and the file-level tables below are as small as the file listing
+    # (one row per job folder, folder or file) whatever the data volume, and
+    # many stages join them; they are computed once as bounded local tables.
     @cached_property
     def scopes(self) -> DataFrame:
         src = self._scopes if self._scopes is not None else self.tables.audit_scopes
-        return src.select("job", "folder", F.col("pos").cast("int").alias("pos")).dropDuplicates(["job", "folder"])
+        return small_table(
+            src.select("job", "folder", F.col("pos").cast("int").alias("pos")).dropDuplicates(["job", "folder"])
+        )
 
     @cached_property
     def folder_status(self) -> DataFrame:
-        return folder_status(self.tables.export_files)
+        return small_table(folder_status(self.tables.export_files))
+
+    @cached_property
+    def failed(self) -> DataFrame:
+        return self.folder_status.where(F.col("state") == "failed").select("folder")
+
+    @cached_property
+    def latest_base(self) -> DataFrame:
+        return small_table(latest_base_file(self.tables.export_files))
+
+    @cached_property
+    def swaps(self) -> DataFrame:
+        return small_table(block_swap_counts(self.tables.base_rows, self.latest_base))
 
     @cached_property
     def audited_scopes(self) -> DataFrame:
@@ -79,11 +97,11 @@ class Audit:
 
     @cached_property
     def base(self) -> DataFrame:
-        return base_ingest(self.tables.export_files, self.tables.base_rows)
+        return base_ingest(self.tables.export_files, self.tables.base_rows, swaps=self.swaps, failed=self.failed)
 
     @cached_property
     def links(self) -> DataFrame:
-        return link_ingest(self.tables.export_files, self.tables.partner_links)
+        return link_ingest(self.tables.export_files, self.tables.partner_links, failed=self.failed)
 
     @cached_property
     def exceptions(self) -> DataFrame:

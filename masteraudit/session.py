@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the audit is tuned for: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and splits skewed join
@@ -55,9 +54,29 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Largest number of rows a file-listing-sized table may have to be kept as a
+# local (driver-built) relation; larger ones stay distributed.
+SMALL_TABLE_ROWS = 100_000
+
+
+def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Materialise a table whose size is bounded by the file listing as a local relation.
+
+    Tables such as folder states, current files and job scopes have one row
+    per file or folder whatever the data volume.  Built once on the driver,
+    they plan as tiny leaf relations that every join broadcasts for free,
+    instead of re-running their small sub-plans in every branch.  The bound
+    is checked: a table with more than ``max_rows`` rows is returned as is.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local tools; other schemes are returned unchanged."""
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["AUDIT_CONF", "build_session", "checkpoint_root", "new_work_dir", "local_path", "os"]
+__all__ = ["AUDIT_CONF", "SMALL_TABLE_ROWS", "build_session", "checkpoint_root", "local_path", "new_work_dir", "small_table"]

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masteraudit.functions import blank_nulls, code, customer_key, repair_id
+from masteraudit.functions import blank_nulls, code
+from masteraudit.functions.ids import blank_id, with_repaired
 from masteraudit.rules import BILL_TO_CODE
 from masteraudit.sources.files import GLOBAL_EXCEPTION_PATH, failed_folders, latest_base_file
 
@@ -53,49 +54,55 @@ def conform_base_rows(base_rows: DataFrame, swaps: DataFrame) -> DataFrame:
     ``so`` is repaired, ``customer`` becomes its join key, other cells only
     lose null words; block columns are exchanged for swapped files.
     """
-    rows = base_rows.join(swaps.select("file_id", "swapped"), "file_id")
+    rows = with_repaired(base_rows.join(swaps.select("file_id", "swapped"), "file_id"), ids={"so": "so"}, keys={"customer": "customer"})
     swapped = F.col("swapped")
     return rows.select(
         "file_id",
         "folder",
         "row_no",
-        repair_id("so").alias("so"),
-        customer_key("customer").alias("customer"),
+        "so",
+        "customer",
         *[blank_nulls(c).alias(c) for c in ATTRIBUTES],
         F.when(swapped, blank_nulls("block2")).otherwise(blank_nulls("block1")).alias("block1"),
         F.when(swapped, blank_nulls("block1")).otherwise(blank_nulls("block2")).alias("block2"),
     )
 
 
-def base_ingest(export_files: DataFrame, base_rows: DataFrame, *, include_failed: bool = False) -> DataFrame:
+def base_ingest(
+    export_files: DataFrame,
+    base_rows: DataFrame,
+    *,
+    include_failed: bool = False,
+    swaps: DataFrame | None = None,
+    failed: DataFrame | None = None,
+) -> DataFrame:
     """Conformed rows of each folder's current Base file.
 
     Older Base files are never read.  Folders with an unreadable export are
-    left out unless ``include_failed``.
+    left out unless ``include_failed``.  ``swaps`` and ``failed`` may be
+    passed in when already computed.
     """
-    swaps = block_swap_detection(export_files, base_rows)
+    swaps = swaps if swaps is not None else block_swap_detection(export_files, base_rows)
     if not include_failed:
-        swaps = swaps.join(failed_folders(export_files), "folder", "left_anti")
+        swaps = swaps.join(failed if failed is not None else failed_folders(export_files), "folder", "left_anti")
     return conform_base_rows(base_rows, swaps)
 
 
 def link_keys(partner_links: DataFrame) -> DataFrame:
     """Partner-link rows with repaired keys and a flag for blank keys."""
-    return partner_links.select(
-        "folder",
-        "role",
-        customer_key("customer").alias("customer"),
-        customer_key("partner").alias("partner"),
-    ).withColumn("blank_key", (F.col("customer") == "") | (F.col("partner") == ""))
+    flagged = partner_links.withColumn("blank_key", blank_id("customer") | blank_id("partner"))
+    keyed = with_repaired(flagged, keys={"customer": "customer", "partner": "partner"})
+    return keyed.select("folder", "role", "customer", "partner", "blank_key")
 
 
-def link_ingest(export_files: DataFrame, partner_links: DataFrame) -> DataFrame:
+def link_ingest(export_files: DataFrame, partner_links: DataFrame, failed: DataFrame | None = None) -> DataFrame:
     """Distinct customer-to-partner links per folder and role, old files included.
 
     Rows with a blank key are rejected (see ``rejected_link_counts``); folders
     with an unreadable export are left out.
     """
-    keyed = link_keys(partner_links.join(failed_folders(export_files), "folder", "left_anti"))
+    failed = failed if failed is not None else failed_folders(export_files)
+    keyed = link_keys(partner_links.join(failed, "folder", "left_anti"))
     return (
         keyed.where(~F.col("blank_key"))
         .select("folder", "role", "customer", "partner")
@@ -121,11 +128,13 @@ def exception_order(export_files: DataFrame) -> DataFrame:
 def exception_keys(exception_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     """Exception rows with repaired keys and their precedence, blank keys dropped."""
     order = exception_order(export_files)
+    listed = exception_rows.where(~blank_id("so") & ~blank_id("customer"))
+    rows = with_repaired(listed, ids={"so": "so"}, keys={"customer": "customer"})
     return (
-        exception_rows.join(order, "file_id", "left")
+        rows.join(order, "file_id", "left")
         .select(
-            repair_id("so").alias("so"),
-            customer_key("customer").alias("customer"),
+            "so",
+            "customer",
             F.coalesce("comment_om", F.lit("")).alias("comment_om"),
             "file_id",
             F.struct(
@@ -134,7 +143,6 @@ def exception_keys(exception_rows: DataFrame, export_files: DataFrame) -> DataFr
                 "row_no",
             ).alias("precedence"),
         )
-        .where((F.col("so") != "") & (F.col("customer") != ""))
     )
 
 

@@ -7,6 +7,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = ("export_files", "base_rows", "partner_links", "exception_rows", "audit_scopes")
+ROW_TABLES = ("base_rows", "partner_links", "exception_rows")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer splits than slots.
+
+    A table stored as a few unsplittable files would otherwise run every
+    per-row step of the audit in a few tasks.  Large inputs already have
+    more splits than slots and are returned unchanged, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
 
 
 @dataclass(frozen=True)
@@ -28,7 +42,8 @@ class ExportTables:
     @classmethod
     def read_parquet(cls, spark: SparkSession, folder: str) -> "ExportTables":
         """Read ``<folder>/<table>.parquet`` for every table."""
-        return cls(**{n: spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in TABLE_NAMES})
+        tables = {n: spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in TABLE_NAMES}
+        return cls(**{n: spread(df) if n in ROW_TABLES else df for n, df in tables.items()})
 
     def with_tables(self, **changes: DataFrame) -> "ExportTables":
         return replace(self, **changes)

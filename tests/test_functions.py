@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from masteraudit.functions import clean_text, code, customer_key, export_value, has_cyrillic, pad10, repair_id
 from masteraudit.functions.ids import with_repaired
 
-NBSP = " "
+NBSP = "\u00a0"
 
 ID_VECTORS = [
     (None, "", "", ""),
@@ -82,7 +82,7 @@ def test_key_laws(spark):
 
 
 def test_text_cleaning(spark):
-    raw = ["  a" + NBSP + NBSP + "b  ", "\x1cX\t", None, "NaN", " <na> ", "inner  space", "﻿Z"]
+    raw = ["  a" + NBSP + NBSP + "b  ", "\x1cX\t", None, "NaN", " <na> ", "inner  space", "\ufeffZ"]
     df = spark.createDataFrame([(r,) for r in raw], "raw string")
     got = {r["raw"]: (r["c"], r["e"]) for r in df.select("raw", clean_text("raw").alias("c"), export_value("raw").alias("e")).collect()}
     assert got["  a" + NBSP + NBSP + "b  "] == ("a b", "a b")
@@ -91,7 +91,7 @@ def test_text_cleaning(spark):
     assert got["NaN"] == ("NaN", "")
     assert got[" <na> "] == ("<na>", "")
     assert got["inner  space"] == ("inner  space", "inner  space")
-    assert got["﻿Z"] == ("Z", "Z")
+    assert got["\ufeffZ"] == ("Z", "Z")
 
 
 def test_codes(spark):

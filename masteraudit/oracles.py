@@ -12,7 +12,15 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Query name -> SQL file (relative to the package), for the queries that have one.
-SQL_FILES: dict[str, str] = {}
+SQL_FILES: dict[str, str] = {
+    "export_manifest": "sources/sql/role_files_by_folder.sql",
+    "latest_base_file": "sources/sql/newest_base_per_folder.sql",
+    "block_swap_detection": "sources/sql/block_m_counts.sql",
+    "input_readiness": "operators/sql/job_base_readiness.sql",
+    "audit_scope_assignment": "operators/sql/pair_jobs.sql",
+    "code_normalisation": "operators/sql/group_and_block_codes.sql",
+    "cyrillic_name_flag": "operators/sql/names_with_russian_letters.sql",
+}
 
 
 def load(name: str) -> str:

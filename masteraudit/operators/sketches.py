@@ -18,7 +18,10 @@ THETA_LG_K = 16
 
 
 def _distinct_estimate(col: str):
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), THETA_LG_K)).cast("double")
+    # The sketch skips empty strings; a constant prefix keeps the blank key
+    # countable without changing which values are distinct.
+    value = F.concat(F.lit("k"), F.col(col))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, THETA_LG_K)).cast("double")
 
 
 def approx_distinct_customers(base: DataFrame, links: DataFrame) -> DataFrame:

@@ -136,6 +136,17 @@ def exception_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.exception_consolidation(t.exception_rows, t.export_files)
 
 
+def rejected_link_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per folder and role, partner-link rows rejected for a blank customer or partner key."""
+    t = _tables(spark, folder)
+    return ingest.rejected_link_counts(t.export_files, t.partner_links)
+
+
+def unreadable_exception_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Exception lists that cannot be read, so their approvals are missing."""
+    return files.unreadable_exception_files(_tables(spark, folder).export_files)
+
+
 def customer_survivorship(spark: SparkSession, folder: str) -> DataFrame:
     """One record per customer and folder: first physical row, preferred name."""
     return _audit(spark, folder).customers.drop("first_row_no", "first_name")

@@ -166,6 +166,12 @@ def landing_health_audit(export_files: DataFrame, audit_scopes: DataFrame) -> Da
     )
 
 
+def unreadable_exception_files(export_files: DataFrame) -> DataFrame:
+    """Exception lists that cannot be read as workbooks; their rows are missing from the consolidation."""
+    listed = exception_files(export_files).select("file_id", "folder", "path", "length", "content")
+    return file_health(listed).where(F.col("status") != STATUS_OK).select("file_id", "folder", "path", "status")
+
+
 def count_bad_files(health: DataFrame) -> int:
     """Number of listed files whose status is not ok; a run should fail when above zero."""
     return health.where(F.col("path").isNotNull() & (F.col("status") != STATUS_OK)).count()

@@ -123,16 +123,24 @@ def orphan_diagnosis(mismatches: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def verdict_counts(checked: DataFrame) -> DataFrame:
-    """Per job and folder: checked rows by verdict, bill-to BPs and largest fan-out."""
-    per_customer = checked.groupBy("job", "folder", "customer").agg(F.count("*").alias("_rows"))
-    fan = per_customer.groupBy("job", "folder").agg(F.max("_rows").alias("max_fanout"))
-    counts = checked.groupBy("job", "folder").agg(
-        F.count("*").alias("n_checked"),
-        F.count_if(F.col("verdict") == "").alias("n_clean"),
-        *[F.count_if(F.col("verdict") == v).alias(f"n_{v.lower()}") for v in VERDICT_CODES],
-        F.count_if(F.col("bp_type") == BILL_TO).alias("n_bp_bill_to"),
-    )
-    return counts.join(fan, ["job", "folder"])
+    """Per job and folder: checked rows by verdict, bill-to BPs and largest fan-out.
+
+    Rows are first counted per customer (one shuffle on the customer key),
+    then the small per-customer table is summed per folder.
+    """
+    per_customer = checked.groupBy("job", "folder", "customer").agg(
+        F.count("*").alias("_rows"),
+        F.count_if(F.col("verdict") == "").alias("_clean"),
+        *[F.count_if(F.col("verdict") == v).alias(f"_{v.lower()}") for v in VERDICT_CODES],
+        F.count_if(F.col("bp_type") == BILL_TO).alias("_bp_bill_to"),
+    )
+    return per_customer.groupBy("job", "folder").agg(
+        F.sum("_rows").cast("bigint").alias("n_checked"),
+        F.sum("_clean").cast("bigint").alias("n_clean"),
+        *[F.sum(f"_{v.lower()}").cast("bigint").alias(f"n_{v.lower()}") for v in VERDICT_CODES],
+        F.sum("_bp_bill_to").cast("bigint").alias("n_bp_bill_to"),
+        F.max("_rows").cast("bigint").alias("max_fanout"),
+    )
 
 
 def _zero(cols):

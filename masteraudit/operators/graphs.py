@@ -47,6 +47,14 @@ def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _same_edges(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether two distinct edge sets are equal: same size, and all of one found in the other."""
+    n = a.count()
+    if n != b.count():
+        return False
+    return a.join(b, [*keys, "u", "v"]).count() == n
+
+
 def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Component label (smallest node) of every node, per graph ``keys``.
 
@@ -68,9 +76,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
     while True:
         stepped = _persist_round(_small_star(_large_star(current, keys), keys))
-        changed = stepped.exceptAll(current).limit(1).count() + current.exceptAll(stepped).limit(1).count()
+        same = _same_edges(current, stepped, keys)
         current = stepped
-        if changed == 0:
+        if same:
             break
     # Converged: every edge joins a node to its component's smallest node.
     label = current.select(*keys, F.col("u").alias("node"), F.col("v").alias("component"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masteraudit.operators.suggest import status_rank
+from masteraudit.session import new_work_dir
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -27,13 +28,19 @@ def sequence_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     task then yields the same result.
     """
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ordered = (
+    numbered = (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     )
+    # Written once to the shared work folder: both the offset table and the
+    # numbering read the same rows, and the lineage above is cut.
+    spark = df.sparkSession
+    path = new_work_dir(spark, "sequence")
+    numbered.write.parquet(path)
+    ordered = spark.read.parquet(path)
     blocks = ordered.groupBy("_pid", *groups).agg(F.min("_local").alias("_start"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))

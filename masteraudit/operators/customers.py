@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from masteraudit.functions import has_cyrillic, strip_ws
 from masteraudit.sources.ingest import ATTRIBUTES
 
-CUSTOMER_COLUMNS = ("folder", "customer", "so", *ATTRIBUTES, "block1", "block2")
 FIRST_ROW_COLUMNS = ("so", *[a for a in ATTRIBUTES if a != "name"], "block1", "block2")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masteraudit.functions import code, repair_id
+from masteraudit.functions import code, repair_id, strip_ws
 from masteraudit.rules import (
     BILL_TO_CODE,
     SHIP_TO,
@@ -20,7 +20,6 @@ from masteraudit.rules import (
     STATUS_BLOCK_ERROR,
     STATUS_ORDER,
 )
-from masteraudit.functions import strip_ws
 
 SHIP_TO_ATTRIBUTES = ("customer", "name", "tax_id", "cgrp", "grp4", "search_term2", "sdst", "a7", "block1", "block2")
 

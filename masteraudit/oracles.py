@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states some query results independently.
+"""DuckDB SQL that states some query results independently of Spark.
 
 Each statement lives in a ``.sql`` file beside the code of the query it
 checks and is named for what it computes; the tests run it on DuckDB over the

@@ -25,10 +25,6 @@ from masteraudit.sources.files import folder_status, latest_base_file
 from masteraudit.sources.ingest import base_ingest, block_swap_counts, exception_consolidation, link_ingest
 from masteraudit.sources.tables import ExportTables
 
-ROLE_REPORT_COLUMNS = [
-    f"{r}{suffix}" for r in ("bp", "py", "zy") for suffix in ("", "_name", "_tax_id", "_block1", "_block2")
-]
-
 MISMATCH_COLUMNS = (
     "job", "folder", "so", "customer", "name", "tax_id", "cgrp", "grp4", "search_term2", "sdst", "a7",
     "block1", "block2", "cust_type",

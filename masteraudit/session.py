@@ -74,9 +74,4 @@ def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local tools; other schemes are returned unchanged."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["AUDIT_CONF", "SMALL_TABLE_ROWS", "build_session", "checkpoint_root", "local_path", "new_work_dir", "small_table"]
+__all__ = ["AUDIT_CONF", "SMALL_TABLE_ROWS", "build_session", "checkpoint_root", "new_work_dir", "small_table"]

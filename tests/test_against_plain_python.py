@@ -9,7 +9,7 @@ import pytest
 
 from masteraudit import jobs
 from masteraudit.sources.tables import TABLE_NAMES
-from tests import reference_audit as ref
+from tests import plain_audit as ref
 
 DATA_SETS = ["sf0.001", "odd"]
 

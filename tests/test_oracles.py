@@ -1,4 +1,4 @@
-"""Spark jobs against the reference SQL kept beside their code, run on DuckDB."""
+"""Spark jobs against the DuckDB SQL kept beside their code."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
 """Link graphs: account families (connected components) and bill-to chains.
 
-Both are iterative DataFrame jobs.  Every round is checkpointed to the
-session's checkpoint folder, which cuts the lineage and lets a lost executor
-recompute only the current round.  Neither caps the number of rounds; each
-stops when a round adds nothing.
+Both are iterative DataFrame jobs.  Every round is written as a table under
+the session's checkpoint folder and read back, which cuts the lineage and
+lets a lost executor recompute only the current round.  Neither caps the
+number of rounds; each stops when a round changes nothing.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masteraudit.session import checkpoint_root
+from masteraudit.session import new_work_dir
 
 
 def _persist_round(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute one round once, write it to the shared work folder and read it back."""
+    path = new_work_dir(df.sparkSession, "graph-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

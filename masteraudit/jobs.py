@@ -24,7 +24,7 @@ from masteraudit.operators import graphs, ordering, partners, sketches
 from masteraudit.operators import suggest
 from masteraudit.operators.scopes import STRICT_PAIR_JOB, audit_scope_assignment as assign_scopes
 from masteraudit.operators.scopes import input_readiness as readiness
-from masteraudit.plans import store
+from masteraudit.plans import reports, store
 from masteraudit.plans.audit import Audit
 from masteraudit.rules import ROLES, AuditRules
 from masteraudit.session import new_work_dir
@@ -341,6 +341,16 @@ def section_routing(spark: SparkSession, folder: str, fallback: bool = False) ->
     return ordering.section_routing(a.mismatches, sections, fallback)
 
 
+def mismatch_report_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The mismatch report with the headers of the analysts' sheet."""
+    return reports.mismatch_sheet(_audit(spark, folder).mismatches)
+
+
+def bill_to_report_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The bill-to suggestions with the headers of the analysts' sheet."""
+    return reports.bill_to_sheet(_audit(spark, folder).suggestion_report)
+
+
 def audit_report_publish(spark: SparkSession, folder: str, run_date: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Write the dated report store and return its section table."""
     root = root or new_work_dir(spark, "reports")

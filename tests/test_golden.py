@@ -118,3 +118,19 @@ def test_fanout_law(golden):
     assert counts[("3801", "112")] == 2
     assert counts[("3801", "106")] == 1
     assert ("3801", "111") not in counts
+
+
+def test_report_sheets(golden):
+    from masteraudit.plans.reports import BILL_TO_SHEET, MISMATCH_SHEET, bill_to_sheet, mismatch_sheet
+
+    audit = Audit(golden)
+    sheet = mismatch_sheet(audit.mismatches)
+    assert sheet.columns == ["job", "folder", *[h for h, _ in MISMATCH_SHEET]]
+    assert len(MISMATCH_SHEET) == 33 and len(BILL_TO_SHEET) == 22
+    row = sheet.where(F.col("Customer") == "105").first()
+    assert (row["SO"], row["BP"], row["Comment MD Analyst"], row["Комментарий OM"]) == (
+        "3801", "999", VERDICT_LABELS["V3"], ""
+    )
+    bt = bill_to_sheet(audit.suggestion_report)
+    assert bt.columns == ["job", "folder", *[h for h, _ in BILL_TO_SHEET]]
+    assert bt.count() == 6

@@ -1,0 +1 @@
+"""Structured Streaming jobs over export rows as they land."""

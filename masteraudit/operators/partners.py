@@ -43,9 +43,16 @@ def partner_enrichment(links: DataFrame, scopes: DataFrame, master: DataFrame) -
 
 
 def role_side(enriched: DataFrame, role: str) -> DataFrame:
-    """The links of one role, named for the report (``bp``, ``bp_name``...)."""
+    """The links of one role, named for the report (``bp``, ``bp_name``...).
+
+    The role is chosen by joining a one-row table rather than by a filter:
+    a filter would be pushed into link ingest and enrichment, giving each
+    role its own copy of that work, while the join leaves the three role
+    branches one shared sub-plan whose shuffles Spark computes once.
+    """
     r = role.lower()
-    return enriched.where(F.col("role") == role).select(
+    chosen = F.broadcast(enriched.sparkSession.createDataFrame([(role,)], "role string"))
+    return enriched.join(chosen, "role").select(
         "job",
         "folder",
         "customer",

@@ -15,6 +15,7 @@ _HERE = Path(__file__).parent
 SQL_FILES: dict[str, str] = {
     "export_manifest": "sources/sql/role_files_by_folder.sql",
     "latest_base_file": "sources/sql/newest_base_per_folder.sql",
+    "file_format_class": "sources/sql/leading_byte_formats.sql",
     "block_swap_detection": "sources/sql/block_m_counts.sql",
     "input_readiness": "operators/sql/job_base_readiness.sql",
     "audit_scope_assignment": "operators/sql/pair_jobs.sql",

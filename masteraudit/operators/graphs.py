@@ -27,12 +27,13 @@ def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both = edges.unionByName(edges.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy(*keys, "u").agg(F.min("v").alias("_m"))
+    # Repeated edges are harmless here: the small-star step that always
+    # follows takes minima per node and de-duplicates its own output.
     return (
         both.join(smallest, [*keys, "u"])
         .where(F.col("v") > F.col("u"))
         .select(*keys, F.col("v").alias("u"), F.least("_m", "u").alias("v"))
         .where(F.col("u") != F.col("v"))
-        .distinct()
     )
 
 

@@ -118,3 +118,32 @@ def test_sketches_are_accurate(spark, folder):
             assert abs(heavy[(f, role, p)] - share) <= 0.002
         if share < 0.005:
             assert (f, role, p) not in heavy
+
+
+def test_issue_collapse_by_brute_force(spark, folder):
+    rows = jobs.partner_mismatch_report(spark, folder).collect()
+    groups = {}
+    for r in rows:
+        key = (r["job"], r["folder"], r["tax_id"], r["bp"], r["comment_md_analyst"])
+        groups.setdefault(key, []).append((r["so"], r["customer"], r["py"], r["zy"]))
+    want = {k: (*min(v), len(v)) for k, v in groups.items()}
+    got = {
+        (r["job"], r["folder"], r["tax_id"], r["bp"], r["comment_md_analyst"]): (r["so"], r["customer"], r["py"], r["zy"], r["n_rows"])
+        for r in jobs.issue_collapse(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_payer_load_by_brute_force(spark, folder):
+    links = [r for r in jobs.link_ingest(spark, folder).collect() if r["role"] == "BP"]
+    served, billed = {}, {}
+    for r in links:
+        served.setdefault((r["folder"], r["partner"]), set()).add(r["customer"])
+        billed.setdefault(r["folder"], set()).add(r["customer"])
+    got = {(r["folder"], r["partner"]): (r["n_customers"], r["share"], r["rank"]) for r in jobs.payer_load(spark, folder).collect()}
+    for (f, p), custs in served.items():
+        n = len(custs)
+        rank = 1 + sum(1 for (f2, _), c in served.items() if f2 == f and len(c) > n)
+        assert got[(f, p)][0] == n and got[(f, p)][2] == rank
+        assert abs(got[(f, p)][1] - n / len(billed[f])) < 1e-12
+    assert len(got) == len(served)

@@ -147,3 +147,29 @@ def test_payer_load_by_brute_force(spark, folder):
         assert got[(f, p)][0] == n and got[(f, p)][2] == rank
         assert abs(got[(f, p)][1] - n / len(billed[f])) < 1e-12
     assert len(got) == len(served)
+
+
+def test_link_reports_by_brute_force(spark, folder):
+    links = jobs.link_ingest(spark, folder).collect()
+    partners = {}
+    for r in links:
+        partners.setdefault((r["folder"], r["role"], r["customer"]), set()).add(r["partner"])
+    want_multi = {k: sorted(v) for k, v in partners.items() if len(v) >= 2}
+    got_multi = {(r["folder"], r["role"], r["customer"]): list(r["partners"]) for r in jobs.multi_link_customers(spark, folder).collect()}
+    assert got_multi == want_multi
+
+    known = {r["customer"] for r in jobs.customer_survivorship(spark, folder).collect()}
+    dangling = {}
+    for r in links:
+        if r["partner"] not in known:
+            d = dangling.setdefault(r["partner"], {"n": 0, "cust": set(), "roles": set(), "folders": set()})
+            d["n"] += 1
+            d["cust"].add((r["folder"], r["customer"]))
+            d["roles"].add(r["role"])
+            d["folders"].add(r["folder"])
+    want = {p: (d["n"], len(d["cust"]), sorted(d["roles"]), sorted(d["folders"])) for p, d in dangling.items()}
+    got = {
+        r["partner"]: (r["n_links"], r["n_customers"], list(r["roles"]), list(r["folders"]))
+        for r in jobs.dangling_partner_report(spark, folder).collect()
+    }
+    assert got == want

@@ -173,3 +173,53 @@ def test_link_reports_by_brute_force(spark, folder):
         for r in jobs.dangling_partner_report(spark, folder).collect()
     }
     assert got == want
+
+
+def test_orphans_by_brute_force(spark, folder):
+    report = jobs.partner_mismatch_report(spark, folder).collect()
+    links = jobs.link_ingest(spark, folder).collect()
+    orphans, n_rows = set(), {}
+    for r in report:
+        if r["bp"] == r["py"] == r["zy"] == "":
+            orphans.add((r["job"], r["folder"], r["customer"]))
+            n_rows[(r["job"], r["folder"])] = n_rows.get((r["job"], r["folder"]), 0) + 1
+    want = {}
+    for job, f, c in orphans:
+        for role in ("BP", "PY", "ZY"):
+            mine = [r for r in links if r["folder"] == f and r["role"] == role]
+            want[(job, f, c, role)] = (
+                bool(mine),
+                sum(r["customer"] == c for r in mine),
+                sum(r["partner"] == c for r in mine),
+                n_rows[(job, f)],
+            )
+    got = {
+        (r["job"], r["folder"], r["customer"], r["role"]): (r["has_file"], r["as_customer"], r["as_partner"], r["n_orphan_rows"])
+        for r in jobs.orphan_diagnosis(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_stale_links_by_brute_force(spark, folder):
+    import pandas as pd
+
+    from tests.plain_audit import failed_folders, py_key, role_files
+
+    files = pd.read_parquet(f"{folder}/export_files.parquet")
+    rows = pd.read_parquet(f"{folder}/partner_links.parquet").astype(object)
+    rows = rows.where(rows.notna(), None)
+    failed = failed_folders(files)
+    rf = role_files(files)
+    rf = rf[rf.role.isin(["BP", "PY", "ZY"])].sort_values(["folder", "role", "modified_at", "path"], ascending=[True, True, False, True])
+    current = {(f, r): g.iloc[0]["file_id"] for (f, r), g in rf.groupby(["folder", "role"])}
+    seen = {}
+    for r in rows.itertuples():
+        if r.folder in failed:
+            continue
+        c, p = py_key(r.customer), py_key(r.partner)
+        if not c or not p:
+            continue
+        seen.setdefault((r.folder, r.role, c, p), set()).add(r.file_id)
+    want = {k: len(v) for k, v in seen.items() if current.get((k[0], k[1])) not in v}
+    got = {(r["folder"], r["role"], r["customer"], r["partner"]): r["n_files"] for r in jobs.stale_link_report(spark, folder).collect()}
+    assert got == want

@@ -223,3 +223,49 @@ def test_stale_links_by_brute_force(spark, folder):
     want = {k: len(v) for k, v in seen.items() if current.get((k[0], k[1])) not in v}
     got = {(r["folder"], r["role"], r["customer"], r["partner"]): r["n_files"] for r in jobs.stale_link_report(spark, folder).collect()}
     assert got == want
+
+
+def test_cross_folder_conflicts_by_brute_force(spark, folder):
+    cust = {(r["folder"], r["customer"]): r for r in jobs.customer_survivorship(spark, folder).collect()}
+    scopes = spark.read.parquet(f"{folder}/audit_scopes.parquet").dropDuplicates(["job", "folder"]).collect()
+    want = {}
+    for job in {s["job"] for s in scopes}:
+        members = sorted((s["pos"], s["folder"]) for s in scopes if s["job"] == job)
+        first = {}
+        for _, f in members:
+            for (cf, c), rec in cust.items():
+                if cf == f:
+                    first.setdefault(c, rec)
+        for _, f in members:
+            for (cf, c), rec in cust.items():
+                if cf != f or first[c]["folder"] == f:
+                    continue
+                fields = [x for x in ("name", "tax_id", "block1", "block2") if rec[x] != first[c][x]]
+                if fields:
+                    want[(job, c, f)] = (first[c]["folder"], fields)
+    got = {
+        (r["job"], r["customer"], r["other_folder"]): (r["winner_folder"], list(r["fields"]))
+        for r in jobs.cross_folder_customer_conflicts(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_duplicate_rows_by_brute_force(spark, folder):
+    base = jobs.base_ingest(spark, folder).collect()
+    surv = {(r["folder"], r["customer"]): r for r in jobs.customer_survivorship(spark, folder).collect()}
+    groups = {}
+    for r in base:
+        groups.setdefault((r["folder"], r["customer"]), []).append(r)
+    want = {}
+    for k, rows in groups.items():
+        if len(rows) < 2:
+            continue
+        first = min(rows, key=lambda r: r["row_no"])
+        taxes = {r["tax_id"].strip() for r in rows if r["tax_id"].strip()}
+        names = {r["name"].strip() for r in rows if r["name"].strip()}
+        want[k] = (len(rows), first["row_no"], surv[k]["name"] != first["name"].strip(), len(taxes), len(names))
+    got = {
+        (r["folder"], r["customer"]): (r["n_rows"], r["first_row_no"], r["name_from_later_row"], r["n_tax_ids"], r["n_names"])
+        for r in jobs.duplicate_base_rows_report(spark, folder).collect()
+    }
+    assert got == want

@@ -269,3 +269,48 @@ def test_duplicate_rows_by_brute_force(spark, folder):
         for r in jobs.duplicate_base_rows_report(spark, folder).collect()
     }
     assert got == want
+
+
+def test_snapshot_delta_by_brute_force(spark, folder):
+    import pandas as pd
+
+    from tests.plain_audit import blank_nulls, code, failed_folders, py_id, py_key, role_files, survivorship
+
+    files = pd.read_parquet(f"{folder}/export_files.parquet")
+    base = pd.read_parquet(f"{folder}/base_rows.parquet").astype(object)
+    base = base.where(base.notna(), None)
+    failed = failed_folders(files)
+    rf = role_files(files)
+    rf = rf[rf.role == "Base"].sort_values(["folder", "modified_at", "path"], ascending=[True, False, True])
+
+    def reduce(fid):
+        part = base[base.file_id == fid]
+        swap = sum(code(v) == "M" for v in part.block2) > sum(code(v) == "M" for v in part.block1)
+        rows = [
+            {
+                "folder": r.folder, "row_no": r.row_no, "so": py_id(r.so), "customer": py_key(r.customer),
+                **{c: blank_nulls(getattr(r, c)) for c in ("name", "tax_id", "cgrp", "grp4", "search_term2", "sdst", "a7")},
+                "block1": blank_nulls(r.block2 if swap else r.block1), "block2": blank_nulls(r.block1 if swap else r.block2),
+            }
+            for r in part.itertuples()
+        ]
+        if not rows:
+            return {}
+        return {r["customer"]: r for r in survivorship(pd.DataFrame(rows)).to_dict("records")}
+
+    want = {}
+    for f, g in rf.groupby("folder"):
+        if len(g) < 2 or f in failed:
+            continue
+        new, old = reduce(g.iloc[0]["file_id"]), reduce(g.iloc[1]["file_id"])
+        for c in set(new) | set(old):
+            if c not in old:
+                want[(f, c)] = ("added", [])
+            elif c not in new:
+                want[(f, c)] = ("removed", [])
+            else:
+                diff = [x for x in ("name", "tax_id", "cgrp", "block1", "block2") if new[c][x] != old[c][x]]
+                if diff:
+                    want[(f, c)] = ("changed", diff)
+    got = {(r["folder"], r["customer"]): (r["change"], list(r["fields"])) for r in jobs.base_snapshot_delta(spark, folder).collect()}
+    assert got == want

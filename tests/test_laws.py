@@ -314,3 +314,27 @@ def test_snapshot_delta_by_brute_force(spark, folder):
                     want[(f, c)] = ("changed", diff)
     got = {(r["folder"], r["customer"]): (r["change"], list(r["fields"])) for r in jobs.base_snapshot_delta(spark, folder).collect()}
     assert got == want
+
+
+def test_exception_reports_by_brute_force(spark, folder):
+    import pandas as pd
+
+    from tests.plain_audit import exceptions, py_id, py_key
+
+    files = pd.read_parquet(f"{folder}/export_files.parquet")
+    exc = pd.read_parquet(f"{folder}/exception_rows.parquet").astype(object)
+    exc = exc.where(exc.notna(), None)
+    winners = exceptions(files, exc)
+    listed = {}
+    for r in exc.itertuples():
+        k = (py_id(r.so), py_key(r.customer))
+        if k[0] and k[1]:
+            listed.setdefault(k, []).append((r.file_id, r.comment_om if r.comment_om is not None else ""))
+    want = {
+        k: (len(v), len({f for f, _ in v}), len({c for _, c in v}), winners[k]) for k, v in listed.items() if len(v) >= 2
+    }
+    got = {
+        (r["so"], r["customer"]): (r["n_listings"], r["n_files"], r["n_comments"], r["winning_comment"])
+        for r in jobs.exception_conflicts(spark, folder).collect()
+    }
+    assert got == want

@@ -338,3 +338,15 @@ def test_exception_reports_by_brute_force(spark, folder):
         for r in jobs.exception_conflicts(spark, folder).collect()
     }
     assert got == want
+
+
+def test_stale_exceptions_by_brute_force(spark, folder):
+    live = {
+        (r["so"] if r["so"] else r["folder"], r["customer"])
+        for r in jobs.customer_survivorship(spark, folder).collect()
+    }
+    stale_candidates = {(r["so"], r["customer"]): r["comment_om"] for r in jobs.exception_consolidation(spark, folder).collect()}
+    got = {(r["so"], r["customer"]): r["comment_om"] for r in jobs.stale_exception_report(spark, folder).collect()}
+    # Folders whose exports failed still count as customer masters here.
+    assert set(got) <= {k for k in stale_candidates if k not in live}
+    assert all(got[k] == stale_candidates[k] for k in got)

@@ -2,7 +2,8 @@
 
 Both are iterative DataFrame jobs.  Every round is written as a table under
 the session's checkpoint folder and read back, which cuts the lineage and
-lets a lost executor recompute only the current round.  Neither caps the
+lets a lost executor recompute only the current round.  Rounds that nothing
+reads any more are removed.  Neither caps the
 number of rounds; each stops when a round changes nothing.
 """
 
@@ -10,17 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from masteraudit.session import new_work_dir
+from masteraudit.session import new_work_dir, remove_work_dir
 
 
-def _persist_round(df: DataFrame) -> DataFrame:
-    """Compute one round once, write it to the shared work folder and read it back."""
-    path = new_work_dir(df.sparkSession, "graph-round")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _write_round(df: DataFrame) -> tuple[DataFrame, str, tuple[int, int]]:
+    """One round computed and written once: the table, its path, and its row count with a checksum."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, "graph-round")
+    seen = Observation()
+    checksum = F.coalesce(F.bit_xor(F.xxhash64(*df.columns)), F.lit(0))
+    df.observe(seen, F.count("*").alias("n"), checksum.alias("checksum")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path, (seen.get["n"], seen.get["checksum"])
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,14 +54,6 @@ def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _same_edges(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether two distinct edge sets are equal: same size, and all of one found in the other."""
-    n = a.count()
-    if n != b.count():
-        return False
-    return a.join(b, [*keys, "u", "v"]).count() == n
-
-
 def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Component label (smallest node) of every node, per graph ``keys``.
 
@@ -67,22 +63,20 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
     logarithmic number of rounds, and a hub node is handled by partial
     aggregation instead of one task collecting its neighbours.
     """
-    nodes = (
-        edges.select(*keys, F.col("u").alias("node"))
-        .unionByName(edges.select(*keys, F.col("v").alias("node")))
-        .distinct()
-    )
-    current = _persist_round(
-        edges.where(F.col("u") != F.col("v"))
+    given, _, _ = _write_round(edges.select(*keys, "u", "v"))
+    nodes = given.select(*keys, F.explode(F.array("u", "v")).alias("node")).distinct()
+    current, at, state = _write_round(
+        given.where(F.col("u") != F.col("v"))
         .select(*keys, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         .distinct()
     )
-    while True:
-        stepped = _persist_round(_small_star(_large_star(current, keys), keys))
-        same = _same_edges(current, stepped, keys)
-        current = stepped
-        if same:
+    while state[0]:
+        current, next_at, next_state = _write_round(_small_star(_large_star(current, keys), keys))
+        remove_work_dir(edges.sparkSession, at)
+        at = next_at
+        if next_state == state:
             break
+        state = next_state
     # Converged: every edge joins a node to its component's smallest node.
     label = current.select(*keys, F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(label, [*keys, "node"], "left").select(
@@ -114,22 +108,23 @@ def partner_chain_resolution(links: DataFrame) -> DataFrame:
         .select("folder", F.col("customer").alias("src"), F.col("partner").alias("dst"))
         .distinct()
     )
-    edges = _persist_round(edges)
-    reach = edges
-    delta = edges
+    delta, at, _ = _write_round(edges)
+    edges, found = delta, [at]
     step = edges.select("folder", F.col("src").alias("dst"), F.col("dst").alias("next"))
     while True:
+        # Every round adds a folder of its own, so found pairs are never written again.
+        reach = edges.sparkSession.read.schema(edges.schema).parquet(*found)
         extended = (
             delta.join(step, ["folder", "dst"])
             .select("folder", "src", F.col("next").alias("dst"))
             .distinct()
             .join(reach, ["folder", "src", "dst"], "left_anti")
         )
-        extended = _persist_round(extended)
-        if extended.limit(1).count() == 0:
+        delta, at, (new, _) = _write_round(extended)
+        if new == 0:
+            remove_work_dir(edges.sparkSession, at)
             break
-        reach = _persist_round(reach.unionByName(extended))
-        delta = extended
+        found.append(at)
     sources = edges.select("folder", F.col("src").alias("dst")).distinct().withColumn("_has_out", F.lit(True))
     tagged = reach.join(sources, ["folder", "dst"], "left")
     return tagged.groupBy("folder", F.col("src").alias("customer")).agg(

@@ -51,7 +51,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the checkpoint root for one run's written state."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    _WORK_DIRS.add(path)
+    return path
+
+
+# Work folders that this process made and has not removed.
+_WORK_DIRS: set[str] = set()
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a work folder that this process made; any other path is left alone."""
+    if path not in _WORK_DIRS:
+        raise ValueError(f"{path} is not a work folder of this run")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _WORK_DIRS.discard(path)
 
 
 # Largest number of rows a file-listing-sized table may have to be kept as a
@@ -74,4 +89,4 @@ def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
-__all__ = ["AUDIT_CONF", "SMALL_TABLE_ROWS", "build_session", "checkpoint_root", "new_work_dir", "small_table"]
+__all__ = ["AUDIT_CONF", "SMALL_TABLE_ROWS", "build_session", "checkpoint_root", "new_work_dir", "remove_work_dir", "small_table"]

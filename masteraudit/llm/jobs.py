@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from masteraudit.llm import mixing, nearest, packing, page_text, quality, secret_scan, simhash, toxicity, vector_dedup
 from masteraudit.llm.shared import from_text
-from masteraudit.llm.tokenizing import TokenCounter, tokenizer_file
+from masteraudit.llm.tokenizing import token_counter, tokenizer_file
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,7 +45,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def make():
-        count = TokenCounter(definition)
+        count = token_counter(definition)
         return lambda text: (count(text),)
 
     counted = from_text(docs, "text", make, [("n_tokens", T.LongType())])

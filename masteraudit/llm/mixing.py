@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from masteraudit.llm.shared import numbered, running_total
+from masteraudit.llm.shared import join_few, numbered, running_total
 
 # Documents of similar size that one task puts in order at a time.
 BUCKET_ROWS = 4096
@@ -61,7 +61,7 @@ def sampled(rows: DataFrame, weights: Sequence[float], share: float, most: float
     rows = rows.withColumn("queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     targets = source_targets(rows, weights, share, most)
     rows = (
-        rows.join(targets, "queue")
+        join_few(rows, targets, "queue")
         .withColumn("_side", F.when(F.xxhash64("_row", F.lit(seed)) % 2 == 0, 1).otherwise(-1))
         .withColumn("scale", F.col("_side") * (F.floor(F.log2(F.col("size") + 1) * 4) - LARGEST_SCALE))
         .withColumn("_turned", F.col("_side") * F.col("size"))

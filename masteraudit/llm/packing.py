@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from masteraudit.llm.shared import from_text, numbered, running_total
-from masteraudit.llm.tokenizing import TokenIds
+from masteraudit.llm.shared import from_text, join_few, numbered, running_total
+from masteraudit.llm.tokenizing import token_ids
 
 # Documents that one task puts in order at a time.
 BUCKET_ROWS = 4096
@@ -37,7 +38,7 @@ def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """
 
     def make():
-        ids = TokenIds(definition)
+        ids = token_ids(definition)
         end = end_id.to_bytes(ids.width, "little")
 
         def encode(text: str) -> tuple[bytes, int, int]:
@@ -74,7 +75,7 @@ def place(queued: DataFrame, total: int, window_tokens: int, weights: Mapping[st
     quanta = shares.select(
         "queue", (F.col("share") * window_tokens / whole).alias("quantum"), F.ceil(F.col("docs") / BUCKET_ROWS).alias("_buckets")
     )
-    queued = queued.join(quanta, "queue").withColumn("bucket", F.pmod(F.xxhash64("_row"), F.col("_buckets")))
+    queued = join_few(queued, quanta, "queue").withColumn("bucket", F.pmod(F.xxhash64("_row"), F.col("_buckets")))
     waiting = running_total(queued, ["queue"], ["bucket"], ["_row"], "doc_tokens", "queued_before")
     windows = waiting.withColumn("window", F.floor(F.col("queued_before") / F.col("quantum"))).withColumn(
         "windows", F.floor(F.col("window") / WINDOWS_TOGETHER)
@@ -160,8 +161,6 @@ def pack(
             T.StructField("offset", T.LongType()),
         ]
     )
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     arrow = to_arrow_schema(schema)
 
     def batch_of(out: list[tuple]) -> pa.RecordBatch:

@@ -37,6 +37,15 @@ def numbered(df: DataFrame, label: str, name: str = "_row") -> DataFrame:
     return written(df.withColumn(name, F.monotonically_increasing_id()), label)
 
 
+# Rows of a table, such as one row per source, that may be sent whole to every task.
+FEW = 10_000
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Join with a table that is usually small: sent to every task if it is, so a hot key need not move."""
+    return rows.join(F.broadcast(few) if few.limit(FEW + 1).count() <= FEW else few, key)
+
+
 def running_total(
     df: DataFrame, within: Sequence[str], buckets: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

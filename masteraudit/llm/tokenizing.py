@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import reduce
+from functools import lru_cache, reduce
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -22,7 +22,7 @@ SIGNS = "!-&(-@[-`{-~"
 
 # How many distinct pieces a worker remembers before it starts afresh, and how
 # long a piece may be to be worth remembering.
-REMEMBERED = 1_000_000
+REMEMBERED = 750_000
 LONGEST_REMEMBERED = 64
 
 
@@ -131,3 +131,15 @@ class TokenCounter:
             maps = [reduce(self.compose, maps[i : i + 2]) for i in range(0, len(maps), 2)]
         head, emitted, tail = maps[0]
         return self.emitted(head) + emitted + self.emitted(tail or "")
+
+
+@lru_cache(maxsize=1)
+def token_ids(definition: str) -> TokenIds:
+    """One ``TokenIds`` for all tasks of a Python worker, which keeps what earlier tasks asked."""
+    return TokenIds(definition)
+
+
+@lru_cache(maxsize=1)
+def token_counter(definition: str) -> TokenCounter:
+    """One ``TokenCounter`` for all tasks of a Python worker."""
+    return TokenCounter(definition)

@@ -97,8 +97,8 @@ def mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 1
 ) -> DataFrame:
     """The mixed corpus: the given rows with all their columns, each as often as the mix takes it."""
-    rows = numbered(docs, "mix")
-    sizes = sampled(rows.select("_row", "source", word_count().alias("size")), weights, share, most, seed)
+    rows = numbered(docs.withColumn("_size", word_count()), "mix")
+    sizes = sampled(rows.select("_row", "source", F.col("_size").alias("size")), weights, share, most, seed)
     taken = sizes.where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
     return (
         rows.join(taken.hint("shuffle_hash"), "_row")

@@ -542,7 +542,7 @@ def link_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the partner links into a distinct link table; returns the table."""
     root = new_work_dir(spark, "link-stream")
     t = _tables(spark, folder)
-    rows = streams.read_table_stream(spark, folder, streams.LINK_SCHEMA, "partner_links.parquet")
+    rows = streams.read_table_stream(spark, f"{folder}/partner_links.parquet", streams.LINK_SCHEMA)
     streams.stream_link_dedup(rows, t.export_files, root)
     return spark.read.parquet(f"{root}/links")
 
@@ -551,7 +551,7 @@ def exception_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stream exception rows into the consolidated exception table, upserted by key."""
     root = new_work_dir(spark, "exception-stream")
     t = _tables(spark, folder)
-    rows = streams.read_table_stream(spark, folder, streams.EXCEPTION_SCHEMA, "exception_rows.parquet")
+    rows = streams.read_table_stream(spark, f"{folder}/exception_rows.parquet", streams.EXCEPTION_SCHEMA)
     streams.stream_exception_upsert(rows, t.export_files, root)
     return spark.read.parquet(f"{root}/exceptions").select("so", "customer", "comment_om")
 
@@ -562,9 +562,9 @@ def export_landing_stream(spark: SparkSession, folder: str, run_date: dt.date |
     t = _tables(spark, folder)
     streams.stream_landing_audit(
         spark,
-        streams.read_table_stream(spark, folder, streams.BASE_SCHEMA, "base_rows.parquet"),
-        streams.read_table_stream(spark, folder, streams.LINK_SCHEMA, "partner_links.parquet"),
-        streams.read_table_stream(spark, folder, streams.EXCEPTION_SCHEMA, "exception_rows.parquet"),
+        streams.read_table_stream(spark, f"{folder}/base_rows.parquet", streams.BASE_SCHEMA),
+        streams.read_table_stream(spark, f"{folder}/partner_links.parquet", streams.LINK_SCHEMA),
+        streams.read_table_stream(spark, f"{folder}/exception_rows.parquet", streams.EXCEPTION_SCHEMA),
         t.export_files,
         t.audit_scopes,
         root,

@@ -189,11 +189,13 @@ def folder_status(export_files: DataFrame) -> DataFrame:
         role_files(export_files)
         .join(latest, "file_id", "left")
         .where(F.col("role").isin(*PARTNER_ROLES) | F.col("_current"))
-        .select("folder", "path", "content", "length")
-        .dropDuplicates(["folder", "path"])
+        .select("file_id")
+        .distinct()
     )
+    # Files are checked where they are read; only their status moves on.
+    health = file_health(export_files.select("file_id", "folder", "path", "length", "content")).drop("content")
     failures = (
-        file_health(read)
+        health.join(read, "file_id")
         .where(F.col("status") != STATUS_OK)
         .groupBy("folder")
         .agg(F.min(F.struct("path", "status")).alias("_first"))

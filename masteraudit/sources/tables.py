@@ -11,16 +11,15 @@ ROW_TABLES = ("base_rows", "partner_links", "exception_rows")
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer splits than slots.
+    """Spread a table that is a single split over all task slots.
 
-    A table stored as a few unsplittable files would otherwise run every
-    per-row step of the audit in a few tasks.  Large inputs already have
-    more splits than slots and are returned unchanged, with no shuffle.
+    Every per-row step of the audit would otherwise run in one task.  One split
+    is at most ``spark.sql.files.maxPartitionBytes``, so no more than that ever
+    moves; any larger table is read in the splits the reader makes.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if df.rdd.getNumPartitions() != 1:
         return df
-    return df.repartition(slots)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)

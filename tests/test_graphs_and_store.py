@@ -15,6 +15,7 @@ from masteraudit.plans import store
 from masteraudit.plans.audit import Audit
 from masteraudit.session import checkpoint_root
 from masteraudit.sources.tables import ExportTables
+from masteraudit.streaming import ingest as streams
 
 LINK_SCHEMA = "folder string, role string, customer string, partner string"
 
@@ -124,3 +125,27 @@ def test_publish_rerun_restart_and_refresh(spark, data_dir):
     refreshed = store.refresh(Audit(tables), root3, run)
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, first.collect()))
     assert store.changed_jobs(Audit(tables), root3, run) == []
+
+
+def test_empty_sections_and_refresh_after_a_partial_publish(spark, data_dir):
+    tables = ExportTables.read_parquet(spark, f"{data_dir}/sf0.001")
+    nothing = tables.with_tables(partner_links=tables.partner_links.limit(0), exception_rows=tables.exception_rows.limit(0))
+    nothing = nothing.with_tables(base_rows=tables.base_rows.limit(0))
+    root = _root(spark)
+    sections = store.publish(Audit(nothing), root, "2026-12-02").collect()
+    assert sections and all(r["n_rows"] == 0 for r in sections)
+    assert store.read_table(spark, root, "mismatches", "2026-12-02").count() == 0
+    audit = Audit(tables)
+    jobs = store.changed_jobs(audit, root, "2026-12-02")
+    store.publish(audit, root, "2026-12-02", jobs[:1])
+    assert store.changed_jobs(audit, root, "2026-12-02") == jobs[1:]
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_path):
+    links = spark.read.parquet(f"{data_dir}/sf0.001/partner_links.parquet")
+    links.repartition(3).write.parquet(f"{tmp_path}/partner_links.parquet")
+    for folder in (f"{data_dir}/sf0.001", str(tmp_path)):
+        stream = streams.read_table_stream(spark, f"{folder}/partner_links.parquet", streams.LINK_SCHEMA)
+        query = stream.writeStream.format("memory").queryName("links_seen").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table("links_seen").count() == links.count()

@@ -46,24 +46,24 @@ class SeverityModel:
         return 1 / (1 + np.exp(self.thresholds - total))
 
 
-def ordinal_regression(rows: np.ndarray, grades: np.ndarray, steps: int = 400, penalty: float = 1e-3):
+def ordinal_regression(row: np.ndarray, word: np.ndarray, words: int, grades: np.ndarray, steps: int = 400, penalty: float = 1e-3):
     """Weights and rising thresholds of most likelihood, by gradient descent with momentum.
 
-    A grade ``g`` lies between thresholds ``g - 1`` and ``g``.
+    Text ``row[i]`` holds word ``word[i]``.  A grade ``g`` lies between thresholds ``g - 1`` and ``g``.
     """
     levels = int(grades.max(initial=1))
     # The first threshold is free, the others follow at positive distances.
     shares = np.array([(np.count_nonzero(grades > k) + 0.5) / (len(grades) + 1) for k in range(levels)])
     thresholds = np.maximum.accumulate(-np.log(shares / (1 - shares)) + 0.01 * np.arange(levels))
     gaps = np.log(np.maximum(np.diff(thresholds), 0.01))
-    weights = np.zeros(rows.shape[1])
+    weights = np.zeros(words)
     low = thresholds[0]
     moved = [np.zeros_like(weights), 0.0, np.zeros_like(gaps)]
     size = [np.zeros_like(weights), 0.0, np.zeros_like(gaps)]
     for step in range(1, steps + 1):
         thresholds = low + np.concatenate([[0.0], np.exp(gaps).cumsum()])
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        total = rows @ weights
+        total = np.bincount(row, weights[word], len(grades))
         upper = 1 / (1 + np.exp(np.clip(total - edges[grades + 1], -500, 500)))
         lower = 1 / (1 + np.exp(np.clip(total - edges[grades], -500, 500)))
         # How the log-likelihood log(upper - lower) falls with the total, and rises with each of the two thresholds.
@@ -72,9 +72,9 @@ def ordinal_regression(rows: np.ndarray, grades: np.ndarray, steps: int = 400, p
         to_upper, to_lower = upper * (1 - upper) / between, -lower * (1 - lower) / between
         by_threshold = np.bincount(grades, to_upper, levels + 1)[:levels] + np.bincount(grades, to_lower, levels + 1)[1:]
         down = [
-            rows.T @ slope / len(rows) + penalty * weights,
-            -by_threshold.sum() / len(rows),
-            -by_threshold[::-1].cumsum()[::-1][1:] * np.exp(gaps) / len(rows),
+            np.bincount(word, slope[row], words) / len(grades) + penalty * weights,
+            -by_threshold.sum() / len(grades),
+            -by_threshold[::-1].cumsum()[::-1][1:] * np.exp(gaps) / len(grades),
         ]
         new = []
         for i, (value, gradient) in enumerate(zip((weights, low, gaps), down)):
@@ -120,12 +120,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int =
         return (" ".join(str(vocabulary[w]) for w in text.split("\n") if w in vocabulary),)
 
     found = from_text(texts, "words", lambda: find, [("found", T.StringType())]).select("_label", "found").toPandas()
-    rows = np.zeros((len(found), len(vocabulary)), np.float32)
-    for row, places in zip(rows, found["found"]):
-        row[[int(i) for i in places.split()]] = 1
-    different = rows.sum(axis=1)
+    places = [[int(i) for i in text.split()] for text in found["found"]]
+    different = np.array([len(p) for p in places])
+    row, word = np.repeat(np.arange(len(places)), different), np.array([i for p in places for i in p], int)
     grades = found["_label"].to_numpy(int) * (1 + sum((different >= least).astype(int) for least in GRADES_FROM))
-    weights, thresholds = ordinal_regression(rows, grades)
+    weights, thresholds = ordinal_regression(row, word, len(vocabulary), grades)
     return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds)
 
 

@@ -24,8 +24,9 @@ from masteraudit.operators import graphs, ordering, partners, sketches
 from masteraudit.operators import suggest
 from masteraudit.operators.scopes import STRICT_PAIR_JOB, audit_scope_assignment as assign_scopes
 from masteraudit.operators.scopes import input_readiness as readiness
-from masteraudit.plans import reports, store
+from masteraudit.plans import progress, reports, store
 from masteraudit.plans.audit import Audit
+from masteraudit.plans.workbooks import StoredAudit, WorkbookStore, publish_workbook_audit
 from masteraudit.rules import ROLES, AuditRules
 from masteraudit.session import new_work_dir
 from masteraudit.sources import files, headers, ingest, workbook
@@ -76,10 +77,11 @@ def partial_failure_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changed_input_guard(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the file listing before and after reading; raises when a file changed."""
-    first = _tables(spark, folder).export_files
-    again = _tables(spark, folder).export_files
-    return files.guard_unchanged(first, again)
+    """Read every export file and tell its health; raises when a file changed during the read."""
+    return files.guarded_read(
+        lambda: spark.read.parquet(f"{folder}/export_files.parquet"),
+        lambda listed: files.file_health(listed).select("file_id", "path", "status"),
+    )
 
 
 def input_readiness(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +119,24 @@ def workbook_decode(spark: SparkSession, folder: str) -> DataFrame:
     return workbook.workbook_decode(t.export_files.join(listed, "file_id"))
 
 
+def _loaded_workbooks(spark: SparkSession, folder: str) -> StoredAudit:
+    loaded = WorkbookStore.create(spark, new_work_dir(spark, "workbook-store"))
+    loaded.refresh(lambda: spark.read.parquet(f"{folder}/workbook_files.parquet"))
+    return StoredAudit(loaded)
+
+
+def decoded_base_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed customer master rows, decoded from the current Base workbook of each folder."""
+    return _loaded_workbooks(spark, folder).base.drop("file_id")
+
+
+def workbook_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The mismatch report of real export workbooks, every folder audited on its own."""
+    root = new_work_dir(spark, "workbook-reports")
+    publish_workbook_audit(_loaded_workbooks(spark, folder), root)
+    return spark.read.parquet(f"{root}/mismatches").drop("job")
+
+
 # ---- ingest -----------------------------------------------------------------
 def base_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed rows of each folder's current customer master file."""
@@ -351,6 +371,19 @@ def bill_to_report_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return reports.bill_to_sheet(_audit(spark, folder).suggestion_report)
 
 
+def job_report_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every job's report line by line: titled sections in order, rows in reading order."""
+    a = _audit(spark, folder)
+    listed = ingest.last_exceptions(ingest.exception_keys(a.tables.exception_rows, a.tables.export_files))
+    return reports.report_sections(a.scopes, a.failed, a.mismatches, a.suggestion_report, listed)
+
+
+def mismatch_progress(spark: SparkSession, folder: str, previous: dt.datetime = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Customers with mismatches that are new, resolved, changed or open since the files of ``previous``."""
+    t = _tables(spark, folder)
+    return progress.mismatch_progress(Audit(progress.tables_at(t, previous)), Audit(t))
+
+
 def audit_report_publish(spark: SparkSession, folder: str, run_date: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Write the dated report store and return its section table."""
     root = root or new_work_dir(spark, "reports")
@@ -417,8 +450,9 @@ def run_summary_alarm(spark: SparkSession, folder: str) -> DataFrame:
     layout = headers.block_layout_resolution(a.tables.export_files)
     current = files.latest_base_file(a.tables.export_files).select("folder", "file_id")
     layouts = current.join(layout, "file_id", "left").select("folder", F.col("block1_pos").isNotNull().alias("has_block1"))
+    fanout = suggest.suggestion_fanout_by_tax(a.ship_tos, a.candidates, a.scopes)
     return diag.run_summary_alarm(
-        a.customers, diag.verdict_counts(a.checked), a.suggestion_report, a.audited_scopes, layouts, a.rules.v6_alarm
+        a.customers, diag.verdict_counts(a.checked), fanout, a.audited_scopes, layouts, a.rules.v6_alarm
     )
 
 
@@ -458,20 +492,27 @@ def duplicate_base_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return cust.duplicate_base_rows_report(_audit(spark, folder).base)
 
 
-def base_snapshot_delta(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers added, removed or changed between a folder's two newest Base files."""
-    t = _tables(spark, folder)
+def _two_newest_masters(t: ExportTables, skipped: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Customers of the newest and of the previous Base of each folder that has both, less the skipped folders."""
     bases = files.role_files(t.export_files).where(F.col("role") == "Base")
     newest = Window.partitionBy("folder").orderBy(F.col("modified_at").desc(), F.col("path").asc())
     ranked = bases.select(
         "folder", "file_id", F.row_number().over(newest).alias("rank"), F.count("*").over(Window.partitionBy("folder")).alias("n")
     ).where((F.col("n") >= 2) & (F.col("rank") <= 2))
-    ranked = ranked.join(files.failed_folders(t.export_files), "folder", "left_anti")
+    if skipped is not None:
+        ranked = ranked.join(skipped, "folder", "left_anti")
     rows = ingest.conform_base_rows(t.base_rows, ingest.block_swap_counts(t.base_rows, ranked))
-    surv = cust.customer_survivorship(rows, by=("folder", "file_id")).join(ranked.select("file_id", "rank"), "file_id")
+    found = cust.customer_survivorship(rows, by=("folder", "file_id")).join(ranked.select("file_id", "rank"), "file_id")
+    return found.where(F.col("rank") == 1), found.where(F.col("rank") == 2)
+
+
+def base_snapshot_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers added, removed or changed between a folder's two newest Base files."""
+    t = _tables(spark, folder)
+    newest, previous = _two_newest_masters(t, files.failed_folders(t.export_files))
     fields = ("name", "tax_id", "cgrp", "block1", "block2")
-    new = surv.where(F.col("rank") == 1).select("folder", "customer", *[F.col(f).alias(f"n_{f}") for f in fields], F.lit(True).alias("_new"))
-    old = surv.where(F.col("rank") == 2).select("folder", "customer", *[F.col(f).alias(f"o_{f}") for f in fields], F.lit(True).alias("_old"))
+    new = newest.select("folder", "customer", *[F.col(f).alias(f"n_{f}") for f in fields], F.lit(True).alias("_new"))
+    old = previous.select("folder", "customer", *[F.col(f).alias(f"o_{f}") for f in fields], F.lit(True).alias("_old"))
     both = new.join(old, ["folder", "customer"], "full")
     differing = F.filter(F.array(*[F.when(F.col(f"n_{f}") != F.col(f"o_{f}"), F.lit(f)) for f in fields]), lambda x: x.isNotNull())
     change = (
@@ -487,6 +528,15 @@ def base_snapshot_delta(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
+def bill_to_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose bill-to status differs between a folder's previous and newest Base file."""
+    newest, previous = _two_newest_masters(_tables(spark, folder))
+    old = previous.select("folder", "customer", suggest.account_status().alias("old_status"))
+    new = newest.select("folder", "customer", "name", suggest.account_status().alias("new_status"))
+    both = new.join(old, ["folder", "customer"]).where(F.col("old_status") != F.col("new_status"))
+    return both.select("folder", "customer", "name", "old_status", "new_status")
+
+
 def dangling_partner_report(spark: SparkSession, folder: str) -> DataFrame:
     """Partners named by links but held by no customer master."""
     a = _audit(spark, folder)
@@ -509,6 +559,12 @@ def payer_load(spark: SparkSession, folder: str) -> DataFrame:
     return partners.payer_load(_audit(spark, folder).links)
 
 
+def company_billing_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, known by its tax ID in all folders: its accounts and who pays for them."""
+    a = _audit(spark, folder)
+    return partners.company_billing_overview(a.customers, a.links, a.rules.placeholder_tax)
+
+
 def multi_link_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with more than one partner in a role."""
     return partners.multi_link_customers(_audit(spark, folder).links)

@@ -180,18 +180,19 @@ def stage_funnel(fanout: DataFrame, customers_in_job: DataFrame, counts: DataFra
 def run_summary_alarm(
     customers: DataFrame,
     counts: DataFrame,
-    suggestions: DataFrame,
+    fanout: DataFrame,
     audited: DataFrame,
     layouts: DataFrame,
     threshold: int,
 ) -> DataFrame:
     """Per job and audited folder: bill-tos, bill-to BPs, mismatches, V6 rows, suggestions, alarm.
 
+    ``fanout`` gives the suggestion pairs per tax key, so none is built to be counted.
     ``layouts``: (folder, has_block1) for the folder's current Base file;
     without a primary block column the bill-to count is -1.
     """
     bill_tos = customers.groupBy("folder").agg(F.count_if(code("block1") == BILL_TO_CODE).alias("_m"))
-    sugg = suggestions.groupBy("job", F.col("so").alias("folder")).agg(F.count("*").alias("n_suggestions"))
+    sugg = fanout.groupBy("job", "folder").agg(F.sum("pairs").alias("n_suggestions"))
     out = (
         audited.select("job", "folder")
         .join(bill_tos, "folder", "left")

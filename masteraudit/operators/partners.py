@@ -8,10 +8,13 @@ shuffle, so the hot partner costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from masteraudit.rules import ROLES
+from masteraudit.functions import code, contains_any, repair_id
+from masteraudit.rules import BILL_TO_CODE, ROLES
 from masteraudit.sources.files import PARTNER_ROLES, role_files
 
 PARTNER_ATTRIBUTES = ("name", "tax_id", "block1", "block2")
@@ -155,3 +158,40 @@ def stale_link_report(keyed_links: DataFrame, export_files: DataFrame) -> DataFr
         .where(~F.col("_any_current"))
         .drop("_any_current")
     )
+
+
+def company_billing_overview(customers: DataFrame, links: DataFrame, placeholder_tax: Sequence[str]) -> DataFrame:
+    """Per tax ID over all folders: accounts, bill-tos and the accounts' bill-to partners.
+
+    A payer is foreign when none of the company's own accounts has its number.
+    The main payer serves most accounts; of several, the smallest number counts.
+    """
+    accounts = customers.where(F.col("customer") != "").select(
+        "folder", "customer", repair_id("tax_id").alias("tax_key"), (code("block1") == BILL_TO_CODE).alias("bill_to")
+    )
+    accounts = accounts.where((F.col("tax_key") != "") & ~contains_any("tax_key", placeholder_tax))
+    bill_to_links = links.where(F.col("role") == "BP").select("folder", "customer", "partner")
+    paid = accounts.join(bill_to_links, ["folder", "customer"])
+    served = paid.groupBy("tax_key", "partner").agg(F.count("*").alias("n"))
+    own = accounts.select("tax_key", F.col("customer").alias("partner"), F.lit(True).alias("own")).distinct()
+    payers = served.join(own, ["tax_key", "partner"], "left").groupBy("tax_key").agg(
+        F.count("*").alias("n_payers"),
+        F.count_if(F.col("own").isNull()).alias("n_foreign_payers"),
+        F.min(F.struct((-F.col("n")).alias("less"), "partner")).alias("main"),
+    )
+    linked = paid.select("tax_key", "folder", "customer").distinct().groupBy("tax_key").agg(F.count("*").alias("n_linked"))
+    companies = accounts.groupBy("tax_key").agg(
+        F.count_distinct("folder").alias("n_folders"), F.count("*").alias("n_accounts"), F.count_if("bill_to").alias("n_bill_tos")
+    )
+    none = F.lit(0).cast("bigint")
+    return companies.join(payers, "tax_key", "left").join(linked, "tax_key", "left").select(
+        "tax_key",
+        "n_folders",
+        "n_accounts",
+        "n_bill_tos",
+        (F.col("n_accounts") - F.coalesce("n_linked", none)).alias("n_unlinked"),
+        F.coalesce("n_payers", none).alias("n_payers"),
+        F.coalesce("n_foreign_payers", none).alias("n_foreign_payers"),
+        F.coalesce("main.partner", F.lit("")).alias("main_payer"),
+        F.coalesce(-F.col("main.less"), none).alias("n_main"),
+    )

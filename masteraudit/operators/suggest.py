@@ -1,8 +1,9 @@
 """Bill-to suggestions: self-billed ship-tos matched to bill-to accounts by tax ID.
 
 The match is an equi-join on (folder, tax key) and is many-to-many by
-definition.  The blank tax key is the likely hot key; AQE's skew join splits
-it, ``suggestion_fanout_by_tax`` measures every key's output size from
+definition.  A key with many candidates, most likely the blank one, is cut
+into parts on both sides and every two parts meet in a group of their own, so
+its pairs spread over many tasks.  ``suggestion_fanout_by_tax`` measures every key's output size from
 per-side counts alone, and ``skip_blank_tax`` drops blank-key matches.
 """
 
@@ -21,6 +22,9 @@ from masteraudit.rules import (
     STATUS_ORDER,
 )
 
+# Candidates of one tax key that a part holds, about.
+CANDIDATES_PER_PART = 200
+
 SHIP_TO_ATTRIBUTES = ("customer", "name", "tax_id", "cgrp", "grp4", "search_term2", "sdst", "a7", "block1", "block2")
 
 
@@ -33,6 +37,11 @@ def bill_to_status(block2: str = "block2"):
     )
 
 
+def account_status():
+    """A bill-to account's status; 'Ship-to' for any other account."""
+    return F.when(code("block1") == BILL_TO_CODE, bill_to_status()).otherwise(F.lit(SHIP_TO))
+
+
 def status_rank(status: str = "bp_status"):
     """Reading order of candidate statuses."""
     out = F.lit(len(STATUS_ORDER))
@@ -64,7 +73,20 @@ def self_billed_ship_tos(checked: DataFrame) -> DataFrame:
     ).withColumn("tax_key", repair_id("tax_id"))
 
 
-def bill_to_suggestions(ship_tos: DataFrame, candidates: DataFrame, *, skip_blank_tax: bool = False) -> DataFrame:
+def _in_parts(rows: DataFrame, many: DataFrame, by: str, own: str, other: str) -> DataFrame:
+    """Give each row its part of the tax key, once for every part of the other side."""
+    last = F.coalesce(F.col("_parts"), F.lit(1)) - 1
+    return (
+        rows.join(many, ["folder", "tax_key"], "left")
+        .withColumn(own, F.pmod(F.xxhash64(by), last + 1).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), last)))
+        .drop("_parts")
+    )
+
+
+def bill_to_suggestions(
+    ship_tos: DataFrame, candidates: DataFrame, *, skip_blank_tax: bool = False, per_part: int = CANDIDATES_PER_PART
+) -> DataFrame:
     """Every (ship-to, candidate) pair of one folder with equal tax keys."""
     cand = candidates.select(
         "folder",
@@ -82,7 +104,14 @@ def bill_to_suggestions(ship_tos: DataFrame, candidates: DataFrame, *, skip_blan
     if skip_blank_tax:
         ships = ships.where(F.col("tax_key") != "")
         cand = cand.where(F.col("tax_key") != "")
-    return ships.join(cand, ["folder", "tax_key"]).select(
+    many = (
+        cand.groupBy("folder", "tax_key")
+        .agg(F.ceil(F.count("*") / per_part).cast("int").alias("_parts"))
+        .where(F.col("_parts") > 1)
+    )
+    ships = _in_parts(ships, many, "customer", "_ship_part", "_cand_part")
+    cand = _in_parts(cand, many, "bp_customer", "_cand_part", "_ship_part")
+    return ships.join(cand, ["folder", "tax_key", "_ship_part", "_cand_part"]).select(
         "job",
         F.col("folder").alias("so"),
         *SHIP_TO_ATTRIBUTES,

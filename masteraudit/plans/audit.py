@@ -20,7 +20,7 @@ from masteraudit.operators.partners import partner_enrichment, role_chain_join
 from masteraudit.operators.scopes import audit_scope_assignment
 from masteraudit.operators.suggest import bill_to_candidates, bill_to_suggestions, self_billed_ship_tos
 from masteraudit.rules import AuditRules
-from masteraudit.session import small_table
+from masteraudit.session import write_once
 from masteraudit.sources.files import folder_status, latest_base_file
 from masteraudit.sources.ingest import base_ingest, block_swap_counts, exception_consolidation, link_ingest
 from masteraudit.sources.tables import ExportTables
@@ -61,17 +61,16 @@ class Audit:
     # ---- inputs -------------------------------------------------------
     # Scopes and the file-level tables below are as small as the file listing
     # (one row per job folder, folder or file) whatever the data volume, and
-    # many stages join them; they are computed once as bounded local tables.
+    # many stages join them; each is computed and written once.
     @cached_property
     def scopes(self) -> DataFrame:
         src = self._scopes if self._scopes is not None else self.tables.audit_scopes
-        return small_table(
-            src.select("job", "folder", F.col("pos").cast("int").alias("pos")).dropDuplicates(["job", "folder"])
-        )
+        rows = src.select("job", "folder", F.col("pos").cast("int").alias("pos")).dropDuplicates(["job", "folder"])
+        return write_once(rows, "scopes")
 
     @cached_property
     def folder_status(self) -> DataFrame:
-        return small_table(folder_status(self.tables.export_files))
+        return write_once(folder_status(self.tables.export_files), "folder-status")
 
     @cached_property
     def failed(self) -> DataFrame:
@@ -79,11 +78,11 @@ class Audit:
 
     @cached_property
     def latest_base(self) -> DataFrame:
-        return small_table(latest_base_file(self.tables.export_files))
+        return write_once(latest_base_file(self.tables.export_files), "current-base")
 
     @cached_property
     def swaps(self) -> DataFrame:
-        return small_table(block_swap_counts(self.tables.base_rows, self.latest_base))
+        return write_once(block_swap_counts(self.tables.base_rows, self.latest_base), "block-swaps")
 
     @cached_property
     def audited_scopes(self) -> DataFrame:

@@ -8,10 +8,14 @@ the block columns take their report names (``OrBlk1`` for the primary block,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masteraudit.functions import export_value
+from masteraudit.functions.text import NULL_WORDS_EXPORT, strip_ws
+from masteraudit.operators.ordering import sequence_within
+from masteraudit.operators.suggest import status_rank
+from masteraudit.session import write_once
 
 # Mismatch sheet: report header and the mismatch-report column it shows, in sheet order.
 MISMATCH_SHEET = (
@@ -90,3 +94,60 @@ def mismatch_sheet(mismatches: DataFrame) -> DataFrame:
 def bill_to_sheet(suggestions: DataFrame) -> DataFrame:
     """The bill-to suggestions with their 22 sheet columns (after ``job`` and ``folder``)."""
     return _sheet(suggestions.withColumn("folder", F.col("so")), BILL_TO_SHEET)
+
+
+# Titles of a report's sections, and the line that an empty one shows.
+MISMATCH_TITLE, SUGGESTION_TITLE, EXCEPTION_TITLE = " Несоответствия", " Привязка Bill-to по ИНН", "Exception"
+NO_MISMATCHES, NO_EXCEPTIONS = "Нет несоответствий для SO ", "Нет записей-исключений"
+
+
+def _stripped(column: str) -> Column:
+    text = F.coalesce(strip_ws(column), F.lit(""))
+    return F.when(F.lower(text).isin(*NULL_WORDS_EXPORT), F.lit("")).otherwise(text)
+
+
+def report_sections(
+    scopes: DataFrame, failed: DataFrame, mismatches: DataFrame, suggestions: DataFrame, exceptions: DataFrame
+) -> DataFrame:
+    """Every job's report as lines of cells: (job, section, title, seq, cells).
+
+    First the mismatches of each readable folder in the job's order, then its
+    bill-to suggestions, last the whole exception list.  ``exceptions`` keeps
+    the ``precedence`` of each listing.  An empty section has one line, numbered 0.
+    """
+    by_place = Window.partitionBy("job").orderBy("pos", "folder")
+    readable = scopes.join(failed, "folder", "left_anti").withColumn("place", F.row_number().over(by_place))
+    n = readable.groupBy("job").agg(F.count("*").cast("int").alias("n"))
+    jobs = scopes.select("job").distinct().join(n, "job", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    folders = readable.join(n, "job")
+    head = ["job", "section", "title"]
+    found = folders.select("job", "folder", F.col("place").alias("section"), F.concat("folder", F.lit(MISMATCH_TITLE)).alias("title"))
+    matched = folders.select(
+        "job", "folder", (F.col("place") + F.col("n")).alias("section"), F.concat("folder", F.lit(SUGGESTION_TITLE)).alias("title")
+    )
+    listed = jobs.select("job", (2 * F.col("n") + 1).alias("section"), F.lit(EXCEPTION_TITLE).alias("title"))
+
+    columns = [c for _, c in MISMATCH_SHEET]
+    order = ["comment_md_analyst", "customer", "bp", "py", "zy"]
+    rows = sequence_within(mismatches, ["job", "folder"], [*order, *[c for c in columns if c not in order]])
+    lines = rows.join(found, ["job", "folder"]).select(*head, "seq", F.array(*[_stripped(c) for c in columns]).alias("cells"))
+
+    columns = [c for _, c in BILL_TO_SHEET]
+    order = ["tax_id", "customer", "_status", "bp_customer"]
+    ranked = suggestions.withColumns({"_status": status_rank("bp_status"), "folder": F.col("so")})
+    rows = sequence_within(ranked, ["job", "folder"], [*order, *[c for c in columns if c not in order]])
+    lines = lines.unionByName(rows.join(matched, ["job", "folder"]).select(*head, "seq", F.array(*columns).alias("cells")))
+
+    rows = sequence_within(exceptions.withColumn("list", F.lit(EXCEPTION_TITLE)), ["list"], ["precedence", "so", "customer"])
+    places = listed.groupBy("title").agg(F.collect_list(F.struct("job", "section")).alias("places"))
+    each = rows.join(places, F.col("list") == F.col("title")).withColumn("place", F.explode("places"))
+    each = each.select("place.job", "place.section", "title", "seq", F.array("so", "customer", "comment_om").alias("cells"))
+    lines = write_once(lines.unionByName(each), "report-lines")
+
+    empty = (
+        found.select(*head, F.array(F.concat(F.lit(NO_MISMATCHES), "folder")).alias("cells"))
+        .unionByName(matched.select(*head, F.array().cast("array<string>").alias("cells")))
+        .unionByName(listed.select(*head, F.array(F.lit(NO_EXCEPTIONS)).alias("cells")))
+        .join(lines.select("job", "section").distinct(), ["job", "section"], "left_anti")
+    )
+    return lines.unionByName(empty.withColumn("seq", F.lit(0).cast("bigint")))

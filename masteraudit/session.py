@@ -69,24 +69,15 @@ def remove_work_dir(spark: SparkSession, path: str) -> None:
     _WORK_DIRS.discard(path)
 
 
-# Largest number of rows a file-listing-sized table may have to be kept as a
-# local (driver-built) relation; larger ones stay distributed.
-SMALL_TABLE_ROWS = 100_000
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write a table under the checkpoint root and read it back.
 
-
-def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Materialise a table whose size is bounded by the file listing as a local relation.
-
-    Tables such as folder states, current files and job scopes have one row
-    per file or folder whatever the data volume.  Built once on the driver,
-    they plan as tiny leaf relations that every join broadcasts for free,
-    instead of re-running their small sub-plans in every branch.  The bound
-    is checked: a table with more than ``max_rows`` rows is returned as is.
+    Whatever reads it later neither repeats the work above it nor sees other
+    rows, and the planner knows its size, so joins broadcast it if it is small.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["AUDIT_CONF", "SMALL_TABLE_ROWS", "build_session", "checkpoint_root", "new_work_dir", "remove_work_dir", "small_table"]
+__all__ = ["AUDIT_CONF", "build_session", "checkpoint_root", "new_work_dir", "remove_work_dir", "write_once"]

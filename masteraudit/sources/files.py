@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from masteraudit.session import write_once
+
 # Roles a customer-master or partner export takes from its file name.
 ROLE_NAMES = ("Base", "BP", "PY", "ZY")
 PARTNER_ROLES = ("BP", "PY", "ZY")
@@ -24,6 +27,8 @@ GLOBAL_EXCEPTION_PATH = "data/Exception.xlsx"
 
 # Sales-organisation folders are named 38NN.
 SALES_ORG_FOLDER = r"^38[0-9]{2}$"
+# Every folder but the one of the global exception list, for landing areas with other numbers.
+ANY_FOLDER_BUT_DATA = r"^(?!data$)"
 
 # Smallest byte length of a usable workbook.
 MIN_WORKBOOK_BYTES = 100
@@ -37,8 +42,8 @@ MARKUP_HEX = r"^(?:20|09|0D|0A|0B|0C)*3C"
 STATUS_OK = "ok"
 
 
-def role_files(export_files: DataFrame) -> DataFrame:
-    """One row per role (Base, BP, PY, ZY) a spreadsheet file in a 38NN folder holds.
+def role_files(export_files: DataFrame, folders: str = SALES_ORG_FOLDER) -> DataFrame:
+    """One row per role (Base, BP, PY, ZY) a spreadsheet file in a folder like ``folders`` holds.
 
     Lock files (``~$``) and hidden files (``.``) are skipped; role names are
     matched case-sensitively in the file name, and one file may hold several.
@@ -47,7 +52,7 @@ def role_files(export_files: DataFrame) -> DataFrame:
     roles = F.filter(F.array(*[F.lit(r) for r in ROLE_NAMES]), lambda r: F.instr(name, r) > 0)
     return (
         export_files.where(
-            F.col("folder").rlike(SALES_ORG_FOLDER)
+            F.col("folder").rlike(folders)
             & name.endswith(".xlsx")
             & ~name.startswith("~$")
             & ~name.startswith(".")
@@ -69,9 +74,9 @@ def export_manifest(export_files: DataFrame) -> DataFrame:
     return role_files(export_files).select(*cols).unionByName(exception_files(export_files).select(*cols))
 
 
-def latest_base_file(export_files: DataFrame) -> DataFrame:
+def latest_base_file(export_files: DataFrame, folders: str = SALES_ORG_FOLDER) -> DataFrame:
     """The current customer master file per folder: newest, then smaller path."""
-    bases = role_files(export_files).where(F.col("role") == "Base")
+    bases = role_files(export_files, folders).where(F.col("role") == "Base")
     newest = Window.partitionBy("folder").orderBy(F.col("modified_at").desc(), F.col("path").asc())
     return (
         bases.select(
@@ -240,6 +245,17 @@ def partial_failure_status(export_files: DataFrame, audit_scopes: DataFrame) ->
     )
 
 
+def run_outcome(status: DataFrame) -> DataFrame:
+    """One row for a whole run: jobs, jobs that are not ok, and ``flagged`` when there are any.
+
+    ``status`` is what ``partial_failure_status`` returns.
+    """
+    not_ok = F.count_distinct(F.when(F.col("job_state") != "ok", F.col("job")))
+    return status.agg(
+        F.count_distinct("job").alias("n_jobs"), not_ok.alias("n_not_ok"), (not_ok > 0).alias("flagged")
+    )
+
+
 def failed_folders(export_files: DataFrame) -> DataFrame:
     """Folders whose exports cannot be read; every audit output leaves them out."""
     return folder_status(export_files).where(F.col("state") == "failed").select("folder")
@@ -271,6 +287,17 @@ def changed_files(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def guarded_read(listing: Callable[[], DataFrame], read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``read`` makes of the files, written once; fails if a file changed meanwhile.
+
+    ``listing`` lists the files anew each time: before the read, for it and after it.
+    """
+    before = write_once(file_snapshot(listing()), "listing")
+    result = write_once(read(listing()), "guarded-read")
+    guard_unchanged(before, listing())
+    return result
+
+
 class InputChangedError(RuntimeError):
     """An export file changed while it was being read."""
 

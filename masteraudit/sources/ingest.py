@@ -92,7 +92,7 @@ def link_keys(partner_links: DataFrame) -> DataFrame:
     """Partner-link rows with repaired keys and a flag for blank keys."""
     flagged = partner_links.withColumn("blank_key", blank_id("customer") | blank_id("partner"))
     keyed = with_repaired(flagged, keys={"customer": "customer", "partner": "partner"})
-    return keyed.select("folder", "role", "customer", "partner", "blank_key")
+    return keyed.select("file_id", "folder", "role", "customer", "partner", "blank_key")
 
 
 def link_ingest(export_files: DataFrame, partner_links: DataFrame, failed: DataFrame | None = None) -> DataFrame:
@@ -127,9 +127,13 @@ def exception_order(export_files: DataFrame) -> DataFrame:
 
 def exception_keys(exception_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     """Exception rows with repaired keys and their precedence, blank keys dropped."""
+    return listed_exceptions(exception_rows.where(~blank_id("so") & ~blank_id("customer")), export_files)
+
+
+def listed_exceptions(exception_rows: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Exception rows with repaired keys and their precedence."""
     order = exception_order(export_files)
-    listed = exception_rows.where(~blank_id("so") & ~blank_id("customer"))
-    rows = with_repaired(listed, ids={"so": "so"}, keys={"customer": "customer"})
+    rows = with_repaired(exception_rows, ids={"so": "so"}, keys={"customer": "customer"})
     return (
         rows.join(order, "file_id", "left")
         .select(
@@ -152,8 +156,10 @@ def exception_consolidation(exception_rows: DataFrame, export_files: DataFrame)
     Files under the export root count in path order and the global list last;
     within a file the larger row number wins.
     """
-    return (
-        exception_keys(exception_rows, export_files)
-        .groupBy("so", "customer")
-        .agg(F.max_by("comment_om", "precedence").alias("comment_om"))
-    )
+    return last_exceptions(exception_keys(exception_rows, export_files)).drop("precedence")
+
+
+def last_exceptions(keyed: DataFrame) -> DataFrame:
+    """The last listing of each (so, customer), with its place among all listings."""
+    last = F.max(F.struct("precedence", "comment_om")).alias("_last")
+    return keyed.groupBy("so", "customer").agg(last).select("so", "customer", "_last.comment_om", "_last.precedence")

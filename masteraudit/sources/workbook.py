@@ -3,8 +3,8 @@
 Workbooks are zip archives of XML parts and are not splittable, so each file
 is decoded by one task, in parallel across files, with ``mapInPandas``.  The
 first worksheet becomes one row per spreadsheet row: its 1-based row number
-and its cells as text (shared, inline and numeric cells; skipped columns are
-kept as nulls).  A file that cannot be decoded gives one row with an error
+and its cells as text (shared and inline text as it stands, numbers as plain
+digits; skipped columns are kept as nulls).  A file that cannot be decoded gives one row with an error
 that names its path, role and folder.
 """
 
@@ -13,7 +13,10 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -25,6 +28,10 @@ DECODED_SCHEMA = "file_id bigint, folder string, role string, path string, row_n
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Spreadsheet numbers have at most 309 digits before the decimal point.
+_LONGEST_NUMBER = 309
+# Spreadsheet rows handed on at once.
+_ROWS_AT_ONCE = 20_000
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
@@ -35,8 +42,23 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _text_of(node: ElementTree.Element) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_NS}t"))
+def _text_of(node: ElementTree.Element | None) -> str:
+    """The text of a string item, its formatting runs joined; pronunciation hints are no text."""
+    if node is None:
+        return ""
+    parts = [*node.findall(f"{_NS}t"), *node.findall(f"{_NS}r/{_NS}t")]
+    return "".join(t.text or "" for t in parts)
+
+
+def plain_number(text: str) -> str:
+    """A stored number without exponent or needless decimals; other text unchanged."""
+    try:
+        number = Decimal(text)
+    except InvalidOperation:
+        return text
+    if not number.is_finite() or abs(number.adjusted()) > _LONGEST_NUMBER:
+        return text
+    return str(int(number)) if number == number.to_integral_value() else format(number, "f")
 
 
 def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
@@ -70,41 +92,47 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         shared = _shared_strings(archive)
         with archive.open(_first_sheet(archive)) as sheet:
+            row_no = 0
             for _, row in ElementTree.iterparse(sheet):
                 if row.tag != f"{_NS}row":
                     continue
+                row_no = int(row.get("r") or row_no + 1)
                 cells: dict[int, str | None] = {}
-                for i, c in enumerate(row.iter(f"{_NS}c")):
+                col = -1
+                for c in row.iter(f"{_NS}c"):
                     ref = _CELL_REF.match(c.get("r") or "")
-                    col = _column_index(ref.group(1)) if ref else i
+                    col = _column_index(ref.group(1)) if ref else col + 1
                     kind = c.get("t")
                     v = c.find(f"{_NS}v")
                     if kind == "inlineStr":
-                        value = _text_of(c)
+                        value = _text_of(c.find(f"{_NS}is"))
                     elif v is None or v.text is None:
                         value = None
                     elif kind == "s":
                         value = shared[int(v.text)]
+                    elif kind in (None, "n"):
+                        value = plain_number(v.text)
                     else:
                         value = v.text
                     cells[col] = value
                 if cells:
                     width = max(cells) + 1
-                    yield int(row.get("r") or 0), [cells.get(j) for j in range(width)]
+                    yield row_no, [cells.get(j) for j in range(width)]
                 row.clear()
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["file_id", "folder", "role", "path", "row_no", "cells", "error"]
     for batch in batches:
-        out = []
         for rec in batch.itertuples(index=False):
-            where = f"{rec.path} (role {rec.role}, folder {rec.folder})"
+            file = (rec.file_id, rec.folder, rec.role, rec.path)
             try:
-                for row_no, cells in decode_workbook(rec.content):
-                    out.append((rec.file_id, rec.folder, rec.role, rec.path, row_no, cells, None))
-            except (zipfile.BadZipFile, ElementTree.ParseError, ValueError, KeyError, OSError, EOFError) as exc:
-                out.append((rec.file_id, rec.folder, rec.role, rec.path, None, None, f"cannot decode {where}: {exc}"))
-        yield pd.DataFrame(out, columns=["file_id", "folder", "role", "path", "row_no", "cells", "error"])
+                rows = decode_workbook(rec.content)
+                while part := [(*file, row_no, cells, None) for row_no, cells in islice(rows, _ROWS_AT_ONCE)]:
+                    yield pd.DataFrame(part, columns=columns).astype({"row_no": "Int64"})
+            except (zipfile.BadZipFile, ElementTree.ParseError, zlib.error, LookupError, ValueError, OSError, EOFError) as exc:
+                error = f"cannot decode {rec.path} (role {rec.role}, folder {rec.folder}): {exc}"
+                yield pd.DataFrame([(*file, None, None, error)], columns=columns).astype({"row_no": "Int64"})
 
 
 def workbook_decode(files: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from masteraudit.functions import code, contains_any, repair_id
 from masteraudit.rules import BILL_TO_CODE, ROLES
+from masteraudit.session import write_once
 from masteraudit.sources.files import PARTNER_ROLES, role_files
 
 PARTNER_ATTRIBUTES = ("name", "tax_id", "block1", "block2")
@@ -166,12 +167,14 @@ def company_billing_overview(customers: DataFrame, links: DataFrame, placeholder
     A payer is foreign when none of the company's own accounts has its number.
     The main payer serves most accounts; of several, the smallest number counts.
     """
-    accounts = customers.where(F.col("customer") != "").select(
+    accounts = customers.select(
         "folder", "customer", repair_id("tax_id").alias("tax_key"), (code("block1") == BILL_TO_CODE).alias("bill_to")
     )
-    accounts = accounts.where((F.col("tax_key") != "") & ~contains_any("tax_key", placeholder_tax))
+    # Filtered only once written: filters would repeat the repair of keys below them.
+    named = (F.col("customer") != "") & (F.col("tax_key") != "") & ~contains_any("tax_key", placeholder_tax)
+    accounts = write_once(accounts, "accounts").where(named)
     bill_to_links = links.where(F.col("role") == "BP").select("folder", "customer", "partner")
-    paid = accounts.join(bill_to_links, ["folder", "customer"])
+    paid = write_once(accounts.join(bill_to_links, ["folder", "customer"]), "paid-accounts")
     served = paid.groupBy("tax_key", "partner").agg(F.count("*").alias("n"))
     own = accounts.select("tax_key", F.col("customer").alias("partner"), F.lit(True).alias("own")).distinct()
     payers = served.join(own, ["tax_key", "partner"], "left").groupBy("tax_key").agg(

@@ -609,7 +609,7 @@ def exception_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     rows = streams.read_table_stream(spark, f"{folder}/exception_rows.parquet", streams.EXCEPTION_SCHEMA)
     streams.stream_exception_upsert(rows, t.export_files, root)
-    return spark.read.parquet(f"{root}/exceptions").select("so", "customer", "comment_om")
+    return streams.read_upserted_exceptions(spark, root)
 
 
 def export_landing_stream(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:

@@ -57,7 +57,7 @@ def test_exception_stream_upsert(spark, tables, data_dir):
     stream = streams.read_table_stream(spark, src, streams.EXCEPTION_SCHEMA + ", part int", files_per_batch=1).drop("part")
     streams.stream_exception_upsert(stream, tables.export_files, f"{root}/out")
     streams.stream_exception_upsert(stream, tables.export_files, f"{root}/out")
-    got = spark.read.parquet(f"{root}/out/exceptions").select("so", "customer", "comment_om").collect()
+    got = streams.read_upserted_exceptions(spark, f"{root}/out").collect()
     want = jobs.exception_consolidation(spark, f"{data_dir}/sf0.001").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 

@@ -138,15 +138,11 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
 
 
 def main_text(page: Page, neighbour: Page | None) -> str:
-    """The lines that are the page's own, one below the other."""
-    if any(page.main):
-        kept = [line for line, main in zip(*page) if main]
-    else:
-        shared = shared_lines(page.lines, neighbour.lines) if neighbour else set()
-        # A page that is mostly its neighbour is a copy, not a template.
-        copied = 2 * sum(len(page.lines[i]) for i in shared) > sum(map(len, page.lines))
-        kept = page.lines if copied else [line for i, line in enumerate(page.lines) if i not in shared]
-    return "\n".join(kept)
+    """The lines that are the page's own or stand in an article, one below the other."""
+    shared = shared_lines(page.lines, neighbour.lines) if neighbour else set()
+    # A page that is mostly its neighbour is a copy, not a template.
+    copied = 2 * sum(len(page.lines[i]) for i in shared) > sum(map(len, page.lines))
+    return "\n".join(line for i, (line, main) in enumerate(zip(*page)) if main or copied or i not in shared)
 
 
 def with_neighbours(pages: Iterable[tuple]) -> Iterator[tuple[tuple, Page, Page | None]]:

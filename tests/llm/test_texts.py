@@ -133,6 +133,15 @@ def test_page_text_keeps_the_article_and_drops_what_neighbours_share(spark):
     assert found[5] == "just text" and found[6] == ""
 
 
+def test_a_small_article_does_not_hide_the_text_beside_it():
+    # Made-up pages.
+    page, neighbour = (
+        page_text.page_lines(f"<div>Site name</div><div>{story} is told here at length</div><article>Read more</article>")
+        for story in ("One story", "Another story")
+    )
+    assert page_text.main_text(page, neighbour) == "One story is told here at length\nRead more"
+
+
 def test_classifiers_learn_held_out_documents(spark):
     # Made-up texts: bad ones repeat a word, toxic ones hold made-up insults.
     rows, labels = [], []

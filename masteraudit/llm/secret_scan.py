@@ -7,6 +7,7 @@ of it reads like words, at path-like forms, and at the words before it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import pairwise
 from math import log2
@@ -32,7 +33,9 @@ IDENTIFIER = ("commit", "sha", "md5", "uuid", "guid", "checksum", "digest", "rev
 # Unbroken runs of 16 or more characters as keys use them, with a digit, or anything assigned to a credential's name.
 LONG = re.compile(r"(?<![\w+/=.@-])(?=[\w+/=.@-]*\d)[\w+/=.@-]{16,}", re.ASCII)
 ASSIGNED = re.compile(
-    r"(?:token|secret|passw\w*|pwd|api[_-]?key|access[_-]?key|credential|auth)\w*[\"']?\s*[:=]+\s*[\"']?([^\s\"'<>]{8,})", re.I
+    r"(?!author(?!i[sz]))(?:token|secret|passw\w*|pwd|api[_-]?key|access[_-]?key|credential|auth)\w*[\"']?\s*[:=]+\s*[\"']?"
+    r"((?:(?![&;][\w.-]+=)[^\s\"'<>]){8,})",
+    re.I,
 )
 VOWELS = frozenset("aeiouyAEIOUY")
 
@@ -69,18 +72,23 @@ def describe(value: str, before: str) -> list[float]:
         float(bool(re.fullmatch(r"[0-9a-fA-F]+", value))),
         float(any(w in name for w in CREDENTIAL)),
         float(any(w in name for w in IDENTIFIER)),
-        float(bool(re.search(r"[:=]\s*[\"']?$", before))),
+        float(not value.startswith("//") and bool(re.search(r"[:=]\s*[\"']?$", before))),  # https: assigns nothing
     ]
 
 
 def candidates(text: str) -> list[Finding]:
     """Everything in a text that might be a credential, in order and without overlaps."""
-    spans = []
-    if any(len(w) >= 16 for w in text.split()):
-        spans += [m.span() for m in LONG.finditer(text)]
     low = text.lower()
-    if any(w in low for w in CREDENTIAL):
-        spans += [m.span(1) for m in ASSIGNED.finditer(text)]
+    spans = [m.span(1) for m in ASSIGNED.finditer(text)] if any(w in low for w in CREDENTIAL) else []
+    if any(len(w) >= 16 for w in text.split()):
+        values = [start for start, _ in spans]
+        for run in LONG.finditer(text):
+            # In name=value the run ends where the value starts, so the value keeps its name before it.
+            i = bisect_right(values, run.start())
+            if i == len(values) or values[i] >= run.end():
+                spans.append(run.span())
+            elif cut := LONG.fullmatch(text[run.start() : values[i]].rstrip("=")):
+                spans.append((run.start(), run.start() + cut.end()))
     found, end = [], 0
     for start, stop in sorted(spans, key=lambda s: (s[0], -s[1])):
         value = text[start:stop].rstrip(".,;:!?)-=" if stop - start > 16 else ".,;")

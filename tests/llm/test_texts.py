@@ -172,3 +172,14 @@ def test_secrets_are_redacted_and_other_numbers_stay(spark):
     assert {r.doc_id for r in secret_scan.secrets(docs, forest).collect()} == set(range(60))
     clean = {r.doc_id: r.text for r in secret_scan.redacted(docs, forest).collect()}
     assert clean[0] == 'set token = "[secret]" now' and clean[100] == rows[60][1] and clean[200] is None
+
+
+@pytest.mark.parametrize("form", ["API_TOKEN={}", "see https://h.example.com/v1?api_key={}&page=2 there"])
+def test_secrets_without_space_or_quote_keep_their_name(spark, form):
+    # Made-up credentials and made-up harmless numbers.
+    rows = [(i, form.format(xxhash.xxh64_hexdigest(str(i)))) for i in range(60)]
+    rows += [(100 + i, f"call {10**15 + i * 7919} today") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    forest = secret_scan.fit(secret_scan.labelled_findings(docs))
+    clean = {r.doc_id: r.text for r in secret_scan.redacted(docs, forest).collect()}
+    assert all(clean[i] == (form.format("[secret]") if i < 100 else text) for i, text in rows)

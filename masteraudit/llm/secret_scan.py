@@ -27,13 +27,14 @@ from masteraudit.llm.trees import Trees, random_forest
 SAMPLE = 10_000
 
 # Words that name a credential, and words that name harmless identifiers.
-CREDENTIAL = ("token", "secret", "passw", "pwd", "apikey", "api_key", "api-key", "access_key", "private", "credential", "auth")
+KEYS = tuple(f"{kind}{joint}key" for kind in ("api", "access", "private") for joint in ("", "_", "-", " "))
+CREDENTIAL = ("token", "secret", "passw", "pwd", "credential", "auth", *KEYS)
 IDENTIFIER = ("commit", "sha", "md5", "uuid", "guid", "checksum", "digest", "revision", "isbn", "order", "invoice", "phone", "card")
 
 # Unbroken runs of 16 or more characters as keys use them, with a digit, or anything assigned to a credential's name.
 LONG = re.compile(r"(?<![\w+/=.@-])(?=[\w+/=.@-]*\d)[\w+/=.@-]{16,}", re.ASCII)
 ASSIGNED = re.compile(
-    r"(?!author(?!i[sz]))(?:token|secret|passw\w*|pwd|api[_-]?key|access[_-]?key|credential|auth)\w*[\"']?\s*[:=]+\s*[\"']?"
+    rf"(?!author(?!i[sz]))(?:{'|'.join(CREDENTIAL)})\w*[\"']?\s*[:=]+\s*[\"']?"
     r"((?:(?![&;][\w.-]+=)[^\s\"'<>]){8,})",
     re.I,
 )

@@ -183,3 +183,10 @@ def test_secrets_without_space_or_quote_keep_their_name(spark, form):
     forest = secret_scan.fit(secret_scan.labelled_findings(docs))
     clean = {r.doc_id: r.text for r in secret_scan.redacted(docs, forest).collect()}
     assert all(clean[i] == (form.format("[secret]") if i < 100 else text) for i, text in rows)
+
+
+@pytest.mark.parametrize("name", ["accessKey", "access-key", "access_key", "apiKey", "private_key", "password", "auth"])
+def test_every_credential_name_makes_its_value_a_candidate(name):
+    # Made-up credential.
+    (found,) = secret_scan.candidates(f'{name} = "hunterab"')
+    assert (found.length, found.features[-3:]) == (8, [1.0, 0.0, 1.0])

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 LEFT_OUT = frozenset(
     "head nav header footer aside form button select menu dialog iframe object canvas svg template".split()
 )
-# Words in a class, id or role that mark such content on any element.
+# Whole class names, ids and roles that mark such content on any element.  Names
+# that text can have too, such as header or notice, are left to the comparison.
 MARKED = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner popup modal nav navbar navigation menu"
-    " breadcrumb breadcrumbs header masthead footer sidebar aside widget cookie cookies consent notice notices alert"
-    " newsletter subscribe signup login search share sharing social related recommended comment comments respond disqus"
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo popup modal nav navbar navigation"
+    " breadcrumb breadcrumbs masthead footer sidebar aside cookie cookies"
+    " newsletter subscribe signup login share sharing social related recommended comment comments respond disqus"
     " complementary contentinfo dialog".split()
 )
 # Elements that end a block of text where they start or end.
@@ -48,7 +49,7 @@ MARKUP = re.compile(
     r"|<[!?/a-z][^>]*(?:>|\Z)",
     re.I | re.S,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Page(NamedTuple):
@@ -58,30 +59,30 @@ class Page(NamedTuple):
 
 def marked(attributes: str) -> bool:
     """Whether a class, id or role names something that is no main text."""
-    return any(
-        word in MARKED for found in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())
-    )
+    return any(name in MARKED for found in NAMED.findall(attributes) for name in "".join(found).lower().split())
 
 
 def page_lines(html: str) -> Page:
-    """A page's blocks of visible text, and whether each stands in an article or main element."""
-    page = Page([], [])
-    open_: list[tuple[str, bool]] = []  # holders, and whether they are left out
-    out = inside = 0
-    block: list[str] = []
+    """A page's blocks of visible text, and whether each stands in an article or main element.
+
+    An element that turns out to hold an article or main element is never left out.
+    """
+    open_: list[list] = []  # holders, and whether they are left out
+    out: tuple[list, ...] = ()  # those that are left out so far
+    inside = 0
+    block: list[tuple[str, tuple]] = []
+    blocks: list[tuple[list, bool]] = []
 
     def end_block() -> None:
+        nonlocal block
         if block:
-            line = " ".join(unescape("".join(block)).split())
-            block.clear()
-            if line:
-                page.lines.append(line)
-                page.main.append(inside > 0)
+            blocks.append((block, inside > 0))
+            block = []
 
     at = 0
     for tag in MARKUP.finditer(html):
-        if not out and tag.start() > at:
-            block.append(html[at : tag.start()])
+        if tag.start() > at:
+            block.append((html[at : tag.start()], out))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
@@ -89,28 +90,39 @@ def page_lines(html: str) -> Page:
         if name in BLOCKS or name in LEFT_OUT:
             end_block()
         elif name in ("br", "td", "th"):
-            block.append(" ")
+            block.append((" ", ()))
         if tag[2]:
             if any(n == name for n, _ in open_):
                 while True:
                     closed, left = open_.pop()
-                    out -= left
+                    out = out[:-1] if left else out
                     inside -= closed in MAIN
                     if closed == name:
                         break
             continue
         if open_ and open_[-1][0] == "head" and name in BLOCKS:
-            out -= open_.pop()[1]
+            out = out[:-1] if open_.pop()[1] else out
         if name in HOLDERS or tag[4] and name == "span" and marked(tag[4]):
             if tag[4].endswith("/"):
                 continue
-            left = name in LEFT_OUT or name not in MAIN and name != "body" and bool(tag[4]) and marked(tag[4])
-            open_.append((name, left))
-            out += left
+            if name in MAIN and all(n != "template" for n, _ in open_):
+                for holder in out:
+                    holder[1] = False
+                out = ()
+            # The header of an article holds its headline.
+            left = name in LEFT_OUT and not (name == "header" and inside)
+            left = left or name not in MAIN and name != "body" and bool(tag[4]) and marked(tag[4])
+            open_.append([name, left])
+            out = (*out, open_[-1]) if left else out
             inside += name in MAIN
-    if not out:
-        block.append(html[at:])
+    block.append((html[at:], out))
     end_block()
+    page = Page([], [])
+    for pieces, main in blocks:
+        shown = "".join(text for text, holders in pieces if not any(left for _, left in holders))
+        if line := " ".join(unescape(shown).split()):
+            page.lines.append(line)
+            page.main.append(main)
     return page
 
 

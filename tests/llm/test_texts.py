@@ -142,6 +142,22 @@ def test_a_small_article_does_not_hide_the_text_beside_it():
     assert page_text.main_text(page, neighbour) == "One story is told here at length\nRead more"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='layout no-sidebar'>{}</div>",
+        "<form><div id=page class=sidebar>{}</div></form>",
+        "<article><header class=article-header>{}</header></article>",
+        "<div class=sidebar><article>{}</article></div><div class='wide ad'>Buy</div>",
+        "<template><article>Empty form</article></template>{}",
+    ],
+)
+def test_wrappers_do_not_hide_the_text_they_hold(html):
+    # Made-up pages.
+    story = "<article>One story</article>"
+    assert page_text.page_lines(html.format(story)).lines == ["One story"]
+
+
 def test_classifiers_learn_held_out_documents(spark):
     # Made-up texts: bad ones repeat a word, toxic ones hold made-up insults.
     rows, labels = [], []

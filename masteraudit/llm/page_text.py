@@ -3,8 +3,9 @@
 Pages of one host share their template.  Pages are sorted by host and path, each
 is paired with the neighbour whose path starts most alike, and the text lines of
 both are aligned by a longest common subsequence.  Shared lines are template and
-go.  Markup has its say first: navigation, forms and the like never count as
-text, and what stands in an article element stays even if the neighbour is a copy.
+go, unless the neighbour on the other side shows that the nearest one is a copy.
+Markup has its say first: navigation, forms and the like never count as text, and
+what stands in an article element always stays.
 """
 
 from __future__ import annotations
@@ -149,34 +150,67 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: Page, neighbour: Page | None) -> str:
-    """The lines that are the page's own or stand in an article, one below the other."""
-    shared = shared_lines(page.lines, neighbour.lines) if neighbour else set()
-    # A page that is mostly its neighbour is a copy, not a template.
-    copied = 2 * sum(len(page.lines[i]) for i in shared) > sum(map(len, page.lines))
-    return "\n".join(line for i, (line, main) in enumerate(zip(*page)) if main or copied or i not in shared)
+def main_text(page: Page, *neighbours: Page) -> str:
+    """The lines that are the page's own or stand in an article, one below the other.
 
-
-def with_neighbours(pages: Iterable[tuple]) -> Iterator[tuple[tuple, Page, Page | None]]:
-    """Each row with its lines and those of the row before or after it, whichever has the nearer path.
-
-    Rows are ``(host, path, ...)`` in order, their last value the page's lines.
+    ``neighbours`` are up to two other pages of the host, the nearest first.  The
+    second tells whether the first is a copy: a copy also shares most of what the
+    second lacks, while a template is shared by both.
     """
-    before = here = None
-
-    def likeness(a: tuple | None, b: tuple) -> int:
-        return len(commonprefix([a[1], b[1]])) if a and a[0] and a[0] == b[0] else -1
-
-    def nearest(after: tuple | None) -> Page | None:
-        a, b = likeness(before, here), likeness(after, here)
-        return None if max(a, b) < 0 else before[-1] if a >= b else after[-1]
-
-    for after in pages:
-        if here:
-            yield here, here[-1], nearest(after)
-        before, here = here, after
-    if here:
-        yield here, here[-1], nearest(None)
+    shared, *second = [shared_lines(page.lines, other.lines) for other in neighbours] or [set()]
+    if second:
+        own = {i: len(line) for i, line in enumerate(page.lines) if i not in second[0]}
+        if 2 * sum(size for i, size in own.items() if i in shared) > sum(own.values()):
+            shared = second[0]
+    if len(shared) == len(page.lines):  # nothing of its own, so a copy of all it is compared with
+        shared = set()
+    return "\n".join(line for i, (line, main) in enumerate(zip(*page)) if main or i not in shared)
+
+
+def texts(rows: Iterable[tuple]) -> Iterator[tuple[tuple, str]]:
+    """Each row with its main text, compared with the nearest different pages before and after it.
+
+    Rows are ``(host, path, fingerprint, ..., page)`` in order.  Equal pages in a
+    row count as one.  The first and last page of a host are compared with the two
+    pages on their one side.  Pages without a host or fingerprint have no neighbours.
+    """
+    runs: list[tuple[list[tuple], Page]] = []  # equal pages of one host: up to two runs before the next, and those after
+    at = 0  # the next run to finish
+
+    def finished(k: int) -> Iterator[tuple[tuple, str]]:
+        members, page = runs[k]
+        sides = [(runs[i][0][end][1], runs[i][1]) for i, end in ((k - 1, -1), (k + 1, 0)) if 0 <= i < len(runs)]
+        further = [runs[i][1] for i in (k - 2, k + 2) if len(sides) == 1 and 0 <= i < len(runs)]
+        done = {}
+        for row in members:
+            likeness = [len(commonprefix([path, row[1]])) for path, _ in sides]
+            swap = len(sides) == 2 and likeness[1] > likeness[0]
+            if swap not in done:
+                near = [side for _, side in sides]
+                done[swap] = main_text(page, *(reversed(near) if swap else near), *further)
+            yield row, done[swap]
+
+    for *row, page in rows:
+        if not row[0] or row[2] is None:
+            yield tuple(row), main_text(page)
+            continue
+        last = runs[-1][0][-1] if runs else None
+        if last and last[0] == row[0] and last[2] == row[2]:
+            runs[-1][0].append(tuple(row))
+            continue
+        if last and last[0] != row[0]:
+            for k in range(at, len(runs)):
+                yield from finished(k)
+            runs, at = [], 0
+        runs.append(([tuple(row)], page))
+        if len(runs) - at > 2:
+            yield from finished(at)
+            at += 1
+            if at > 2:
+                del runs[0]
+                at -= 1
+    for k in range(at, len(runs)):
+        yield from finished(k)
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id") -> DataFrame:
@@ -189,7 +223,9 @@ def extract_text(pages: DataFrame, page_id: str = "page_id") -> DataFrame:
     """
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 2)
-    rows = pages.select(F.lower(address).alias("_host"), path.alias("_path"), page_id, "url", "html")
+    # Pages with nothing in them are no neighbours.
+    fingerprint = F.when(F.trim("html") != "", F.xxhash64("html")).alias("_print")
+    rows = pages.select(F.lower(address).alias("_host"), path.alias("_path"), fingerprint, page_id, "url", "html")
     # Neighbours by range, not by host, so a host of any size spreads over tasks.
     rows = rows.repartitionByRange("_host", "_path", page_id).sortWithinPartitions("_host", "_path", page_id)
 
@@ -210,8 +246,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id") -> DataFrame:
             )
 
         done = []
-        for row, page, neighbour in with_neighbours(read()):
-            done.append((row[2], row[3], main_text(page, neighbour)))
+        for row, text in texts(read()):
+            done.append((*row[3:], text))
             if len(done) == 1000:
                 yield batch_of(done)
                 done = []

@@ -158,6 +158,16 @@ def test_wrappers_do_not_hide_the_text_they_hold(html):
     assert page_text.page_lines(html.format(story)).lines == ["One story"]
 
 
+def test_copies_keep_their_text_and_long_templates_go():
+    # Made-up pages.
+    template = "<p>A notice that is much longer than any story on this site</p>" * 3
+    stories = ["One", "One", "One", "Two", "Three, seen 5 times", "Three, seen 5 times<p>again"]
+    rows = [("h", f"/{i}", text, page_text.page_lines(f"{template}<p>{text}")) for i, text in enumerate(stories)]
+    found = [text for _, text in page_text.texts(rows)]
+    assert found == ["One", "One", "One", "Two", "Three, seen 5 times", "Three, seen 5 times\nagain"]
+    assert [text for _, text in page_text.texts(rows[:2])] == ["\n".join(rows[0][-1].lines)] * 2
+
+
 def test_classifiers_learn_held_out_documents(spark):
     # Made-up texts: bad ones repeat a word, toxic ones hold made-up insults.
     rows, labels = [], []

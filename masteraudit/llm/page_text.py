@@ -11,16 +11,18 @@ what stands in an article element always stays.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from html import unescape
 from os.path import commonprefix
 from typing import NamedTuple
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Elements whose whole content is no main text.
 LEFT_OUT = frozenset(
@@ -213,6 +215,55 @@ def texts(rows: Iterable[tuple]) -> Iterator[tuple[tuple, str]]:
         yield from finished(k)
 
 
+def order_key(host: str, path: str, fingerprint: int, page_id: object) -> tuple:
+    """What pages are sorted by, a null id first."""
+    return host, path, page_id is not None, page_id, fingerprint
+
+
+def borders(rows: DataFrame, page_id: str, parts: int) -> tuple[list[tuple], dict[tuple, set[int]]]:
+    """Where each part of the sorted pages begins, and which pages other parts need as neighbours.
+
+    Only addresses and fingerprints are sorted here, and a few rows of each part are collected.
+    """
+    order = ["_host", "_path", page_id, "_print"]
+    keys = rows.where("_host != '' and _print is not null").select("_host", "_path", "_print", page_id)
+    keys = keys.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: list[tuple] = []  # the first rows of the first three runs of equal pages
+        last: deque[tuple] = deque(maxlen=3)  # the last rows of the last three
+        for batch in batches:
+            schema = batch.schema
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if last and (last[-1][0], last[-1][2]) == (row[0], row[2]):
+                    last[-1] = row
+                    continue
+                if len(first) < 3:
+                    first.append(row)
+                last.append(row)
+        if first:
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*first, *last), schema)]
+            begins = pa.array([i == 0 for i in range(len(first) + len(last))])
+            yield pa.RecordBatch.from_arrays([*columns, begins], [*schema.names, "_begins"])
+
+    ends_of_parts = keys.mapInArrow(run, keys.withColumn("_begins", F.lit(True)).schema)
+    found = [(order_key(*row), begins) for *row, begins in ends_of_parts.collect()]
+    starts = sorted({key for key, begins in found if begins})
+    ends = sorted({key for key, _ in found})
+    needed = defaultdict(set)
+    for part, start in enumerate(starts[1:], 1):
+        i = bisect_left(ends, start)
+        for to, here, others in ((part, i, range(i - 1, -1, -1)), (part - 1, i - 1, range(i, len(ends)))):
+            near, runs = ends[here], 0
+            for j in others:
+                if ends[j][0] != near[0] or runs == 2:
+                    break
+                if ends[j][-1] != near[-1]:
+                    near, runs = ends[j], runs + 1
+                    needed[near].add(to)
+    return starts, dict(needed)
+
+
 def extract_text(pages: DataFrame, page_id: str = "page_id") -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page.
 
@@ -226,8 +277,34 @@ def extract_text(pages: DataFrame, page_id: str = "page_id") -> DataFrame:
     # Pages with nothing in them are no neighbours.
     fingerprint = F.when(F.trim("html") != "", F.xxhash64("html")).alias("_print")
     rows = pages.select(F.lower(address).alias("_host"), path.alias("_path"), fingerprint, page_id, "url", "html")
-    # Neighbours by range, not by host, so a host of any size spreads over tasks.
-    rows = rows.repartitionByRange("_host", "_path", page_id).sortWithinPartitions("_host", "_path", page_id)
+    # Parts by range, not by host, so a host of any size spreads over tasks.
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts, needed = borders(rows, page_id, parts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each page's lines, for its own part and for those that need it as a neighbour."""
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                *columns, html = (c.to_pylist() for c in batch.columns)
+                dealt = []
+                for i, (host, path, fingerprint, key, url) in enumerate(zip(*columns)):
+                    page = page_lines(html[i] or "")
+                    if host and fingerprint is not None:
+                        place = order_key(host, path, fingerprint, key)
+                        dealt.append((i, max(0, bisect_right(starts, place) - 1), True, *page))
+                        dealt += [(i, part, False, *page) for part in needed.get(place, ())]
+                    else:
+                        dealt.append((i, crc32(repr((key, url)).encode()) % parts, True, *page))
+                rows, *added = zip(*dealt)
+                kinds = [pa.int32(), pa.bool_(), pa.list_(pa.string()), pa.list_(pa.bool_())]
+                kept = [c.take(pa.array(rows)) for c in batch.columns[:-1]]
+                yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, added, kinds)], [*batch.schema.names[:-1], *names])
+
+    names = ["_part", "_own", "_lines", "_main"]
+    added = T._parse_datatype_string("_part int, _own boolean, _lines array<string>, _main array<boolean>")
+    dealt = rows.mapInArrow(deal, T.StructType([*rows.drop("html").schema.fields, *added.fields]))
+    dealt = dealt.repartitionById(parts, "_part").sortWithinPartitions("_host", "_path", page_id, "_print").drop("_part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {}
@@ -235,23 +312,24 @@ def extract_text(pages: DataFrame, page_id: str = "page_id") -> DataFrame:
         def read() -> Iterator[tuple]:
             for batch in batches:
                 kinds.update({f.name: f.type for f in batch.schema})
-                for *row, html in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield (*row, page_lines(html or ""))
+                for *row, lines, main in zip(*(c.to_pylist() for c in batch.columns)):
+                    yield (*row, Page(lines, main))
 
         def batch_of(done: list[tuple]) -> pa.RecordBatch:
-            ids, urls, texts = zip(*done)
+            ids, urls, found = zip(*done)
             return pa.RecordBatch.from_arrays(
-                [pa.array(ids, kinds[page_id]), pa.array(urls, kinds["url"]), pa.array(texts, pa.string())],
+                [pa.array(ids, kinds[page_id]), pa.array(urls, kinds["url"]), pa.array(found, pa.string())],
                 [page_id, "url", "text"],
             )
 
         done = []
-        for row, text in texts(read()):
-            done.append((*row[3:], text))
+        for (*_, key, url, own), text in texts(read()):
+            if own:
+                done.append((key, url, text))
             if len(done) == 1000:
                 yield batch_of(done)
                 done = []
         if done:
             yield batch_of(done)
 
-    return rows.mapInArrow(run, pages.select(page_id, "url", F.lit("").alias("text")).schema)
+    return dealt.mapInArrow(run, pages.select(page_id, "url", F.lit("").alias("text")).schema)

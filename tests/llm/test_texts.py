@@ -168,6 +168,21 @@ def test_copies_keep_their_text_and_long_templates_go():
     assert [text for _, text in page_text.texts(rows[:2])] == ["\n".join(rows[0][-1].lines)] * 2
 
 
+def test_page_text_is_the_same_for_any_number_of_partitions(spark):
+    # Made-up pages, some of them copies of the one before.
+    rows = [(i, f"http://h{i // 25}/{i:03}", f"<p>Site {i // 25}</p><p>Part {i // 5}</p><p>Story {i - i % 4 % 3}</p>") for i in range(60)]
+    pages = spark.createDataFrame([*rows, (None, "http://h1/030", "<p>Site 1</p><p>Other</p>")], "page_id long, url string, html string")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in (1, 7, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found.append(sorted(page_text.extract_text(pages).collect(), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found[0]) == 61 and found[0] == found[1] == found[2]
+    assert not any("Site" in row.text for row in found[0])
+
+
 def test_classifiers_learn_held_out_documents(spark):
     # Made-up texts: bad ones repeat a word, toxic ones hold made-up insults.
     rows, labels = [], []

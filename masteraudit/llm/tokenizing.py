@@ -73,15 +73,14 @@ class TokenIds:
 
 
 class TokenCounter:
-    """Counts tokens of a byte-level tokenizer with a transducer that is compiled as texts need it.
+    """Counts tokens of a byte-level tokenizer by asking it once for each distinct piece of text.
 
-    The machine reads runs of letters, runs of signs and white space, each with
-    the space before it.  Every transition is labelled with the number of tokens
-    it emits, and the machine is back in its start state wherever a space
-    follows another character.
+    Pieces are runs of letters, runs of signs and white space, each with the
+    space before it.  A piece surely starts wherever a space follows another
+    character.
 
-    A long text is cut into chunks anywhere.  What a chunk does to the machine
-    is its state map ``(head, emitted, tail)``: text that completes whatever
+    A long text is cut into chunks anywhere.  What a chunk adds to the count is
+    its state map ``(head, emitted, tail)``: text that completes whatever
     came before, tokens emitted between two sure starts, and text left over.  A
     chunk without a sure start is all head, with no tail.  State maps compose
     associatively, so any grouping of the chunks gives the same count.
@@ -100,7 +99,7 @@ class TokenCounter:
         return len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def emitted(self, text: str) -> int:
-        """Tokens of a text that begins and ends at the start state."""
+        """Tokens of a text that begins and ends at a sure start."""
         if "<|" not in text and self.simple.fullmatch(text):
             return sum(map(self.emits.__getitem__, self.runs.findall(text)))
         at = [0, *(m.start() for m in self.starts.finditer(text)), len(text)]

@@ -8,11 +8,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from masteraudit.llm import mixing, nearest, packing, page_text, quality, secret_scan, simhash, toxicity, vector_dedup
+from masteraudit.llm import (
+    clustering,
+    mixing,
+    nearest,
+    packing,
+    page_text,
+    personal_data,
+    quality,
+    ranked_search,
+    secret_scan,
+    simhash,
+    toxicity,
+    vector_dedup,
+)
 from masteraudit.llm.shared import from_text
 from masteraudit.llm.tokenizing import token_counter, tokenizer_file
 
@@ -93,3 +106,30 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every credential in the documents, false findings removed."""
     docs = _table(spark, folder, "documents")
     return secret_scan.secrets(docs, secret_scan.fit(secret_scan.labelled_findings(docs)))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of every benchmark item best."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in 40 clusters after five rounds, with distances and centroid hashes."""
+    return clustering.clustered(_table(spark, folder, "embeddings"), clusters=40, rounds=5)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much the patterns found by kind, a hash of these spans, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data.personal_data(docs, personal_data.fit(personal_data.labelled_windows(docs)))
+    usual = F.filter("spans", lambda s: s["usual"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(joined(usual), 256).alias("base_sha256"), joined("spans").alias("spans")
+    )

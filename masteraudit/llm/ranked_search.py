@@ -33,6 +33,8 @@ FOLDED = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122
 
 # Documents and postings of one shard, postings of one block, and questions that are searched together.
 SHARD_DOCS, SHARD_POSTINGS, BLOCK, TOGETHER = 1 << 16, 1 << 22, 128, 512
+# Terms of all questions together that may be sent to every task; beyond that the index moves to them.
+FEW_TERMS = 500_000
 # Documents looked at before the first threshold is known; then four times as many each time.
 FIRST_LOOK = 2048
 
@@ -261,13 +263,18 @@ def best_documents(
 
     one = items.where(F.col(item_id).isNotNull()).groupBy(F.col(item_id).cast("long").alias("item")).agg(F.min(text).alias("text"))
     asked = written(one.select("item", F.col("text").cast("binary")).mapInArrow(split, "item long, term binary, times long"), "questions")
-    groups = max(1, -(-asked.select("item").distinct().count() // TOGETHER))
+    items_asked, terms_asked = asked.agg(F.count_distinct("item"), F.count("*")).first()
+    groups = max(1, -(-items_asked // TOGETHER))
+
+    def at_hand(few: DataFrame) -> DataFrame:
+        return F.broadcast(few) if terms_asked <= FEW_TERMS else few
+
     wanted = asked.groupBy(F.pmod(F.xxhash64("item"), F.lit(groups)).alias("group"), "term").agg(
         F.collect_list(F.struct("item", "times")).alias("items")
     )
-    held = index.where("term is not null").join(asked.select("term").distinct(), "term", "left_semi")
+    held = index.where("term is not null").join(at_hand(asked.select("term").distinct()), "term", "left_semi")
     holding = held.groupBy("term").agg(F.sum("n").alias("holding"))
-    lists = index.join(wanted.join(holding, "term"), "term")
+    lists = index.join(at_hand(wanted.join(holding, "term")), "term")
     of_shard = index.where("term is null").select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group")
     )

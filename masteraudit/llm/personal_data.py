@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from masteraudit.llm.char_tagger import CharTagger, coded, trained
+from masteraudit.llm.shared import written
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind, start, end
@@ -36,8 +37,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ANCHOR = re.compile(r"[0-9@]|[(\[]at[)\]]")
 # Characters of a window, and from one window to the next.
 WINDOW, STEP = 128, 64
-# Windows that a model learns from, at most, chosen by a hash, and those that are read together.
-SAMPLE, TOGETHER = 4_000, 1_024
+# Documents that are searched for examples, about, and windows that a model learns from, at most; both chosen by a hash.
+SEARCHED, SAMPLE = 50_000, 4_000
+# Windows that the tagger reads at a time.
+TOGETHER = 1_024
 
 # What a found span must look like: the tagger says where, these say whether it can be the kind at all.
 EVASIVE = (
@@ -101,7 +104,7 @@ def tags_of(spans: list[Span], start: int) -> np.ndarray:
 
 
 def labelled_windows(docs: DataFrame, sample: int = SAMPLE) -> pd.DataFrame:
-    """``text`` and ``tags`` of at most ``sample`` windows of all documents, as the patterns label them."""
+    """``text`` and ``tags`` of at most ``sample`` windows from about ``SEARCHED`` documents, as the patterns label them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,8 +116,11 @@ def labelled_windows(docs: DataFrame, sample: int = SAMPLE) -> pd.DataFrame:
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary())], ["text", "tags"]
             )
 
-    found = docs.select("text").mapInArrow(run, "text string, tags binary")
-    return found.orderBy(F.xxhash64("text"), "text", "tags").limit(sample).toPandas()
+    share = min(1.0, SEARCHED / max(1, docs.count()))
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+    found = chosen.select("text").mapInArrow(run, "text string, tags binary")
+    # Written first, since a limit that is collected sends every task's rows to the driver.
+    return written(found.orderBy(F.xxhash64("text"), "text", "tags").limit(sample), "labelled-windows").toPandas()
 
 
 def evasive(kind: int, value: str, rng: np.random.Generator) -> str:

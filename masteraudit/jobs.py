@@ -26,9 +26,11 @@ from masteraudit.operators.scopes import STRICT_PAIR_JOB, audit_scope_assignment
 from masteraudit.operators.scopes import input_readiness as readiness
 from masteraudit.plans import progress, reports, store
 from masteraudit.plans.audit import Audit
+from masteraudit.plans.conformed import ConformedStore
+from masteraudit.plans.conformed import mismatch_ageing as ageing
 from masteraudit.plans.workbooks import StoredAudit, WorkbookStore, publish_workbook_audit
 from masteraudit.rules import ROLES, AuditRules
-from masteraudit.session import new_work_dir
+from masteraudit.session import new_work_dir, write_once
 from masteraudit.sources import files, headers, ingest, workbook
 from masteraudit.sources.tables import ExportTables
 from masteraudit.streaming import ingest as streams
@@ -139,15 +141,18 @@ def workbook_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- ingest -----------------------------------------------------------------
 def base_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Conformed rows of each folder's current customer master file."""
+    """Conformed rows of each folder's current customer master file, written as a table; older files are not read."""
     t = _tables(spark, folder)
-    return ingest.base_ingest(t.export_files, t.base_rows).drop("file_id")
+    # There are as many current files as folders; their ids are pushed down to the scan.
+    current = [r.file_id for r in files.latest_base_file(t.export_files).select("file_id").collect()]
+    rows = t.base_rows.where(F.col("file_id").isin(current))
+    return write_once(ingest.base_ingest(t.export_files, rows).drop("file_id"), "base-rows")
 
 
 def link_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct customer-to-partner links per folder and role."""
+    """Distinct customer-to-partner links per folder and role, written as a table."""
     t = _tables(spark, folder)
-    return ingest.link_ingest(t.export_files, t.partner_links)
+    return write_once(ingest.link_ingest(t.export_files, t.partner_links), "links")
 
 
 def exception_consolidation(spark: SparkSession, folder: str) -> DataFrame:
@@ -559,6 +564,12 @@ def payer_load(spark: SparkSession, folder: str) -> DataFrame:
     return partners.payer_load(_audit(spark, folder).links)
 
 
+def mismatch_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """When each mismatch appeared, when it was resolved and how long it stayed open, over all past export days."""
+    t = _tables(spark, folder)
+    return ageing(ConformedStore.load(t, new_work_dir(spark, "conformed")), t.audit_scopes)
+
+
 def company_billing_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Per company, known by its tax ID in all folders: its accounts and who pays for them."""
     a = _audit(spark, folder)

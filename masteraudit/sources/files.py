@@ -189,6 +189,13 @@ def folder_status(export_files: DataFrame) -> DataFrame:
     'failed' when one of them is unhealthy, else 'no_base' without a Base,
     else 'ok'.  ``error`` names the failing file with the smallest path.
     """
+    # Files are checked where they are read; only their status moves on.
+    listed = export_files.select("file_id", "folder", "file_name", "path", "length", "modified_at", "content")
+    return folder_states(file_health(listed).drop("content"))
+
+
+def folder_states(export_files: DataFrame) -> DataFrame:
+    """``folder_status`` of files whose health is known: ``status`` says it."""
     latest = latest_base_file(export_files).select("file_id", F.lit(True).alias("_current"))
     read = (
         role_files(export_files)
@@ -197,10 +204,8 @@ def folder_status(export_files: DataFrame) -> DataFrame:
         .select("file_id")
         .distinct()
     )
-    # Files are checked where they are read; only their status moves on.
-    health = file_health(export_files.select("file_id", "folder", "path", "length", "content")).drop("content")
     failures = (
-        health.join(read, "file_id")
+        export_files.join(read, "file_id")
         .where(F.col("status") != STATUS_OK)
         .groupBy("folder")
         .agg(F.min(F.struct("path", "status")).alias("_first"))

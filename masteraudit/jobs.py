@@ -440,13 +440,13 @@ def orphan_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 def verdict_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict counts per job and folder, one column per verdict."""
     a = _audit(spark, folder)
-    return diag.verdict_pivot(diag.verdict_counts(a.checked), a.audited_scopes)
+    return diag.verdict_pivot(diag.verdict_counts(a.checked_counts), a.audited_scopes)
 
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows at each audit stage per job and folder, and the largest fan-out."""
     a = _audit(spark, folder)
-    return diag.stage_funnel(_fanout(a), a.in_job, diag.verdict_counts(a.checked), a.audited_scopes)
+    return diag.stage_funnel(_fanout(a), a.in_job, diag.verdict_counts(a.checked_counts), a.audited_scopes)
 
 
 def run_summary_alarm(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,13 +457,13 @@ def run_summary_alarm(spark: SparkSession, folder: str) -> DataFrame:
     layouts = current.join(layout, "file_id", "left").select("folder", F.col("block1_pos").isNotNull().alias("has_block1"))
     fanout = suggest.suggestion_fanout_by_tax(a.ship_tos, a.candidates, a.scopes)
     return diag.run_summary_alarm(
-        a.customers, diag.verdict_counts(a.checked), fanout, a.audited_scopes, layouts, a.rules.v6_alarm
+        a.customers, diag.verdict_counts(a.checked_counts), fanout, a.audited_scopes, layouts, a.rules.v6_alarm
     )
 
 
 def flag_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of account types and the customer-equals-BP flag per folder."""
-    return diag.flag_distribution(_audit(spark, folder).checked)
+    return diag.flag_distribution(_audit(spark, folder).checked_counts)
 
 
 def exclusion_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,9 +47,11 @@ def _s(name: str) -> Column:
 def with_verdicts(rows: DataFrame) -> DataFrame:
     """Add account types, the three consistency flags, the verdict code and its label.
 
-    Comparisons use stripped strings, blank equal to blank.
+    Comparisons use stripped strings, blank equal to blank.  Rows that already
+    tell whether their roles agree need no payer and ZY columns.
     """
-    roles_agree = (_s("bp") == _s("py")) & (_s("py") == _s("zy"))
+    known = "roles_agree" in rows.columns
+    roles_agree = F.col("roles_agree") if known else (_s("bp") == _s("py")) & (_s("py") == _s("zy"))
     tax_agree = _s("tax_id") == _s("bp_tax_id")
     cust_is_bp = _s("customer") == _s("bp")
     cust_bill_to = code("block1") == BILL_TO_CODE

@@ -7,7 +7,7 @@ never materialised just to be counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masteraudit.functions import code
@@ -125,14 +125,19 @@ def orphan_diagnosis(mismatches: DataFrame, links: DataFrame) -> DataFrame:
 def verdict_counts(checked: DataFrame) -> DataFrame:
     """Per job and folder: checked rows by verdict, bill-to BPs and largest fan-out.
 
-    Rows are first counted per customer (one shuffle on the customer key),
-    then the small per-customer table is summed per folder.
+    Every row of ``checked`` stands for ``n`` rows.  They are first counted per
+    customer (one shuffle on the customer key), then the small per-customer
+    table is summed per folder.
     """
+
+    def rows(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name)
+
     per_customer = checked.groupBy("job", "folder", "customer").agg(
-        F.count("*").alias("_rows"),
-        F.count_if(F.col("verdict") == "").alias("_clean"),
-        *[F.count_if(F.col("verdict") == v).alias(f"_{v.lower()}") for v in VERDICT_CODES],
-        F.count_if(F.col("bp_type") == BILL_TO).alias("_bp_bill_to"),
+        F.sum("n").alias("_rows"),
+        rows(F.col("verdict") == "", "_clean"),
+        *[rows(F.col("verdict") == v, f"_{v.lower()}") for v in VERDICT_CODES],
+        rows(F.col("bp_type") == BILL_TO, "_bp_bill_to"),
     )
     return per_customer.groupBy("job", "folder").agg(
         F.sum("_rows").cast("bigint").alias("n_checked"),
@@ -214,8 +219,8 @@ def run_summary_alarm(
 
 
 def flag_distribution(checked: DataFrame) -> DataFrame:
-    """How account types and the customer-equals-BP flag are distributed per folder."""
-    combos = checked.groupBy("job", "folder", "cust_type", "bp_type", "cust_is_bp").agg(F.count("*").alias("_n"))
+    """How account types and the customer-equals-BP flag are distributed per folder; a row stands for ``n`` rows."""
+    combos = checked.groupBy("job", "folder", "cust_type", "bp_type", "cust_is_bp").agg(F.sum("n").alias("_n"))
     flags = F.explode(
         F.array(
             F.struct(F.lit("cust_type").alias("flag"), F.col("cust_type").alias("value")),

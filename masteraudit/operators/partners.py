@@ -21,11 +21,11 @@ from masteraudit.sources.files import PARTNER_ROLES, role_files
 PARTNER_ATTRIBUTES = ("name", "tax_id", "block1", "block2")
 
 
-def partner_enrichment(links: DataFrame, scopes: DataFrame, master: DataFrame) -> DataFrame:
+def partner_enrichment(links: DataFrame, scopes: DataFrame, master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each link of a job's folders with the partner's master attributes for that job.
 
     A partner absent from the job's lookup keeps its number, ``matched`` is
-    false and its attributes are ''.
+    false and its attributes are ''.  Columns of ``links`` named in ``keep`` stay.
     """
     in_job = links.join(scopes.select("job", "folder"), "folder")
     lookup = master.select(
@@ -41,6 +41,7 @@ def partner_enrichment(links: DataFrame, scopes: DataFrame, master: DataFrame) -
         "role",
         "customer",
         "partner",
+        *keep,
         F.coalesce("_hit", F.lit(False)).alias("matched"),
         *[F.coalesce(f"p_{a}", F.lit("")).alias(f"p_{a}") for a in PARTNER_ATTRIBUTES],
     )
@@ -85,6 +86,42 @@ def role_chain_join(kept: DataFrame, enriched: DataFrame) -> DataFrame:
     return out.withColumns(blanks)
 
 
+def counted_chain(kept: DataFrame, links: DataFrame, scopes: DataFrame, master: DataFrame) -> DataFrame:
+    """The rows of ``role_chain_join`` as counts: ``roles_agree`` and ``n`` per customer and bill-to.
+
+    A verdict depends on the bill-to and on whether payer and ZY name the same
+    account, so the three partner lists stay apart.  A bill-to agrees with at
+    most one of all payer and ZY combinations; the others only need counting.
+    Payers and ZY partners need no attributes, so only bill-tos are looked up.
+    """
+    has = {r: f"_{r.lower()}" for r in ROLES}
+    held = links.groupBy("folder", "customer", "partner").agg(*[F.bool_or(F.col("role") == r).alias(c) for r, c in has.items()])
+    lists = held.groupBy("folder", "customer").agg(F.count_if("_py").alias("_n_py"), F.count_if("_zy").alias("_n_zy"))
+    billed = held.where("_bp").select("folder", F.lit("BP").alias("role"), "customer", "partner", (F.col("_py") & F.col("_zy")).alias("_same"))
+    side = partner_enrichment(billed, scopes, master, keep=["_same"]).select(
+        "job",
+        "folder",
+        "customer",
+        "_same",
+        F.col("partner").alias("bp"),
+        *[F.col(f"p_{a}").alias(f"bp_{a}") for a in PARTNER_ATTRIBUTES],
+    )
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    payers, others = F.coalesce("_n_py", none), F.coalesce("_n_zy", none)
+    agreeing = F.coalesce("_same", (payers == 0) & (others == 0)).cast("long")
+    counts = F.array(
+        F.struct(F.lit(True).alias("roles_agree"), agreeing.alias("n")),
+        F.struct(F.lit(False).alias("roles_agree"), (F.greatest(payers, one) * F.greatest(others, one) - agreeing).alias("n")),
+    )
+    rows = kept.join(lists, ["folder", "customer"], "left").join(side, ["job", "folder", "customer"], "left")
+    return (
+        rows.select(*kept.columns, *[F.coalesce(c, F.lit("")).alias(c) for c in role_columns("BP")], F.explode(counts).alias("_count"))
+        .select("*", "_count.*")
+        .drop("_count")
+        .where(F.col("n") > 0)
+    )
+
+
 def multi_link_customers(links: DataFrame) -> DataFrame:
     """Customers with two or more distinct partners in a role."""
     return (

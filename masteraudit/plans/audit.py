@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from masteraudit.operators.checks import eligibility_filter, exclusion_reason, with_verdicts
 from masteraudit.operators.customers import customer_survivorship, job_master_lookup
 from masteraudit.operators.exceptions import flag_exceptions
-from masteraudit.operators.partners import partner_enrichment, role_chain_join
+from masteraudit.operators.partners import counted_chain, partner_enrichment, role_chain_join
 from masteraudit.operators.scopes import audit_scope_assignment
 from masteraudit.operators.suggest import bill_to_candidates, bill_to_suggestions, self_billed_ship_tos
 from masteraudit.rules import AuditRules
@@ -144,6 +144,12 @@ class Audit:
         eligible = self.in_job.where(~F.col("excepted") & (F.col("reason") == ""))
         return with_verdicts(role_chain_join(eligible, self.enriched))
 
+    @cached_property
+    def checked_counts(self) -> DataFrame:
+        """The rows of ``checked`` counted per customer, bill-to and verdict, without building them."""
+        eligible = self.in_job.where(~F.col("excepted") & (F.col("reason") == ""))
+        return with_verdicts(counted_chain(eligible, self.links, self.scopes, self.master))
+
     # ---- outputs ------------------------------------------------------
     @cached_property
     def mismatch_rows(self) -> DataFrame:

@@ -36,6 +36,14 @@ MARKED = frozenset(
     " newsletter subscribe signup login share sharing social related recommended comment comments respond disqus"
     " complementary contentinfo dialog".split()
 )
+# Words that mark such content as part of a longer name too, as in cookie-notice or userComments, unless the name
+# only tells how its element is laid out, as in has-sidebar.
+MARKED_PARTS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsored promo popup modal nav navbar navigation menu breadcrumb breadcrumbs"
+    " masthead footer sidebar cookie cookies consent gdpr notice notices banner newsletter subscribe signup related recommended"
+    " recommendations teaser teasers comment comments disqus".split()
+)
+LAYOUT_PARTS = frozenset("no non not has have with without is".split())
 # Elements that end a block of text where they start or end.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -52,6 +60,7 @@ MARKUP = re.compile(
     r"|<[!?/a-z][^>]*(?:>|\Z)",
     re.I | re.S,
 )
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -65,12 +74,38 @@ def marked(attributes: str) -> bool:
     return any(name in MARKED for found in NAMED.findall(attributes) for name in "".join(found).lower().split())
 
 
+def partly_marked(attributes: str) -> bool:
+    """Whether part of a class, id or role names something that is no main text."""
+    names = [[part.lower() for part in PART.findall(name)] for found in NAMED.findall(attributes) for name in "".join(found).split()]
+    return any(not MARKED_PARTS.isdisjoint(parts) and LAYOUT_PARTS.isdisjoint(parts) for parts in names)
+
+
+def keep_most(blocks: list[tuple[list, bool]]) -> None:
+    """Keep elements that are left out for part of their name if they hold most of the text; an article settles it otherwise."""
+    if any(main for _, main in blocks):
+        return
+    total, held = 0, {}
+    for pieces, _ in blocks:
+        for text, holders in pieces:
+            left = [h for h in holders if h[1]]
+            if all(h[2] for h in left):
+                size = len(text.strip())
+                total += size
+                for holder in left:
+                    held.setdefault(id(holder), [holder, 0])[1] += size
+    for holder, size in held.values():
+        if 2 * size > total:
+            holder[1] = False
+
+
 def page_lines(html: str) -> Page:
     """A page's blocks of visible text, and whether each stands in an article or main element.
 
-    An element that turns out to hold an article or main element is never left out.
+    An element that turns out to hold an article or main element is never left
+    out.  One that is marked by part of its name only also stays if it holds the
+    headline or most of the text.
     """
-    open_: list[list] = []  # holders, and whether they are left out
+    open_: list[list] = []  # holders, whether they are left out, and whether only part of a name says so
     out: tuple[list, ...] = ()  # those that are left out so far
     inside = 0
     block: list[tuple[str, tuple]] = []
@@ -95,9 +130,9 @@ def page_lines(html: str) -> Page:
         elif name in ("br", "td", "th"):
             block.append((" ", ()))
         if tag[2]:
-            if any(n == name for n, _ in open_):
+            if any(holder[0] == name for holder in open_):
                 while True:
-                    closed, left = open_.pop()
+                    closed, left, _ = open_.pop()
                     out = out[:-1] if left else out
                     inside -= closed in MAIN
                     if closed == name:
@@ -105,24 +140,31 @@ def page_lines(html: str) -> Page:
             continue
         if open_ and open_[-1][0] == "head" and name in BLOCKS:
             out = out[:-1] if open_.pop()[1] else out
+        if name == "h1" and any(holder[2] for holder in out):
+            for holder in out:
+                holder[1] = holder[1] and not holder[2]
+            out = tuple(holder for holder in out if holder[1])
         if name in HOLDERS or tag[4] and name == "span" and marked(tag[4]):
             if tag[4].endswith("/"):
                 continue
-            if name in MAIN and all(n != "template" for n, _ in open_):
+            if name in MAIN and all(holder[0] != "template" for holder in open_):
                 for holder in out:
                     holder[1] = False
                 out = ()
             # The header of an article holds its headline.
             left = name in LEFT_OUT and not (name == "header" and inside)
             left = left or name not in MAIN and name != "body" and bool(tag[4]) and marked(tag[4])
-            open_.append([name, left])
+            partly = not left and name not in MAIN and name != "body" and bool(tag[4]) and partly_marked(tag[4])
+            left = left or partly
+            open_.append([name, left, partly])
             out = (*out, open_[-1]) if left else out
             inside += name in MAIN
     block.append((html[at:], out))
     end_block()
+    keep_most(blocks)
     page = Page([], [])
     for pieces, main in blocks:
-        shown = "".join(text for text, holders in pieces if not any(left for _, left in holders))
+        shown = "".join(text for text, holders in pieces if not any(holder[1] for holder in holders))
         if line := " ".join(unescape(shown).split()):
             page.lines.append(line)
             page.main.append(main)

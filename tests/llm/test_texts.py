@@ -158,6 +158,37 @@ def test_wrappers_do_not_hide_the_text_they_hold(html):
     assert page_text.page_lines(html.format(story)).lines == ["One story"]
 
 
+BOXES = {
+    "cookie-notice": "We use cookies",
+    "newsletterSignup": "Get our letter",
+    "user-comments": "Great read, {}",
+    "related_posts": "More on {}",
+    "site-footer": "All rights",
+    "top AdSlot": "Buy {}",
+}
+
+
+@pytest.mark.parametrize("holder", ["article", "div class=story", "div class='content-with-sidebar'"])
+@pytest.mark.parametrize("within", [True, False])
+def test_boxes_with_longer_names_go_inside_and_beside_the_story(spark, holder, within):
+    # Made-up pages: every box is in the story's element or after it, and some differ from page to page.
+    rows, wanted = [], {}
+    for i, name in enumerate(("Rain", "Snow", "Wind")):
+        boxes = "".join(f'<div class="{c}"><p>{text.format(name)}</p></div>' for c, text in BOXES.items())
+        story = f"<h1>{name}</h1><p>{name} is told here</p>{boxes if within else ''}"
+        rows.append((i, f"http://site/{name}", f"<{holder}>{story}</{holder.split()[0]}>{'' if within else boxes}"))
+        wanted[i] = f"{name}\n{name} is told here"
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == wanted
+
+
+def test_a_marked_name_does_not_hide_the_headline_or_most_of_the_text():
+    # Made-up pages.
+    assert page_text.page_lines("<div class=banner-story><h1>Flood</h1><p>It rained</p></div>").lines == ["Flood", "It rained"]
+    assert page_text.page_lines("<div class=notice-board><p>A long story of the town</div><p>Short").lines == ["A long story of the town", "Short"]
+    assert page_text.page_lines("<article>Short<div class=user-comments>A much longer comment</div></article>").lines == ["Short"]
+
+
 def test_copies_keep_their_text_and_long_templates_go():
     # Made-up pages.
     template = "<p>A notice that is much longer than any story on this site</p>" * 3

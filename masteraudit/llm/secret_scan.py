@@ -38,6 +38,11 @@ ASSIGNED = re.compile(
     r"((?:(?![&;][\w.-]+=)[^\s\"'<>]){8,})",
     re.I,
 )
+# What code and prose put after a credential's name without quotes: calls, types, names of other values and plain
+# words; and placeholders, quoted or not.
+EXPRESSION = re.compile(r"[A-Za-z_][\w.]*[(\[{].*", re.S)
+WORDS = re.compile(r"[A-Za-z_.]+")
+PLACEHOLDER = re.compile(r"\$\w+|[$%#]?[({\[].*|%\w%?|\*+|x{8,}", re.S | re.I)
 VOWELS = frozenset("aeiouyAEIOUY")
 
 
@@ -77,6 +82,16 @@ def describe(value: str, before: str) -> list[float]:
     ]
 
 
+def stands_for_a_value(value: str, before: str) -> bool:
+    """Whether what is assigned only says where the value comes from, or is a word of a sentence."""
+    if PLACEHOLDER.fullmatch(value):
+        return True
+    if before[-1:] in "\"'":
+        return False
+    # Names such as maxTokenCount change their case now and then, random letters all the time.
+    return bool(EXPRESSION.fullmatch(value) or WORDS.fullmatch(value) and len(re.findall("[a-z][A-Z]", value)) <= 2)
+
+
 def candidates(text: str) -> list[Finding]:
     """Everything in a text that might be a credential, in order and without overlaps."""
     low = text.lower()
@@ -94,7 +109,9 @@ def candidates(text: str) -> list[Finding]:
     for start, stop in sorted(spans, key=lambda s: (s[0], -s[1])):
         value = text[start:stop].rstrip(".,;:!?)-=" if stop - start > 16 else ".,;")
         if start >= end and value:
-            found.append(Finding(start, len(value), describe(value, text[max(0, start - 32) : start])))
+            before = text[max(0, start - 32) : start]
+            if not stands_for_a_value(value, before):
+                found.append(Finding(start, len(value), describe(value, before)))
             end = start + len(value)
     return found
 

@@ -262,3 +262,20 @@ def test_every_credential_name_makes_its_value_a_candidate(name):
     # Made-up credential.
     (found,) = secret_scan.candidates(f'{name} = "hunterab"')
     assert (found.length, found.features[-3:]) == (8, [1.0, 0.0, 1.0])
+
+
+def test_code_and_prose_stay_and_real_tokens_go(spark):
+    # Made-up credentials and ordinary lines of code.
+    code = [
+        'password = request.form.get("password")',
+        "token: Optional[str] = None",
+        "password=${DB_PASSWORD}",
+        "The secret: everybody knew it.",
+        "auth = settings.AUTH_BACKEND",
+        "secret = '{{ vault_secret }}'",
+    ]
+    tokens = [f"{i * 7919 + 104729:x}Qz{i * 31 + 1000003:x}" for i in range(60)]
+    rows = [(i, f'token = "{t}"') for i, t in enumerate(tokens)] + [(100 + i, f"order {10**17 + i} came, {t}") for i, t in enumerate(code * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.redacted(docs, secret_scan.fit(secret_scan.labelled_findings(docs))).collect()}
+    assert all(clean[i] == ('token = "[secret]"' if i < 100 else text) for i, text in rows)

@@ -157,6 +157,8 @@ def mismatch_ageing(store: ConformedStore, scopes: DataFrame) -> DataFrame:
         audit = store.audit(scopes.join(jobs, "job", "left_semi"), until=day)
         audited = write_once(audit.audited_scopes.select("job", "folder", F.lit(day).alias("day")), "audited-day")
         if audited.limit(1).count():
+            # Read by the job lookup and by the audit itself.
+            audit.customers, audit.links = write_once(audit.customers, "customers"), write_once(audit.links, "links")
             labels = F.sort_array(F.collect_set("comment_md_analyst")).alias("labels")
             audit.mismatches.groupBy("job", "folder", "customer").agg(labels).write.parquet(f"{root}/day={day}")
         return audited

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from masteraudit import jobs
 from masteraudit.session import checkpoint_root
 from masteraudit.sources.ingest import rejected_link_counts
-from masteraudit.sources.tables import ExportTables
+from masteraudit.sources.tables import ROW_TABLES, TABLE_NAMES, ExportTables
 from masteraudit.streaming import ingest as streams
 
 
@@ -86,3 +86,10 @@ def test_landing_stream_equals_batch_report(spark, tables, data_dir):
     got = store.read_table(spark, f"{root}/out/reports", "mismatches", "2026-12-02").select(*jobs.REPORT_KEY).collect()
     want = jobs.partner_mismatch_report(spark, f"{data_dir}/sf0.001").select(*jobs.REPORT_KEY).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_landing_audit_without_any_row_gives_an_empty_report(spark, data_dir, tmp_path):
+    for name in TABLE_NAMES:
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        (table.where("false") if name in ROW_TABLES else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.export_landing_stream(spark, str(tmp_path)).collect() == []

@@ -69,6 +69,12 @@ def remove_work_dir(spark: SparkSession, path: str) -> None:
     _WORK_DIRS.discard(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever file system the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_once(df: DataFrame, label: str) -> DataFrame:
     """Write a table under the checkpoint root and read it back.
 
@@ -80,4 +86,4 @@ def write_once(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["AUDIT_CONF", "build_session", "checkpoint_root", "new_work_dir", "remove_work_dir", "write_once"]
+__all__ = ["AUDIT_CONF", "build_session", "checkpoint_root", "new_work_dir", "path_exists", "remove_work_dir", "write_once"]

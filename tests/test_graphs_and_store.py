@@ -141,6 +141,26 @@ def test_empty_sections_and_refresh_after_a_partial_publish(spark, data_dir):
     assert store.changed_jobs(audit, root, "2026-12-02") == jobs[1:]
 
 
+def test_several_jobs_are_refreshed_in_one_write(spark):
+    root, day = _root(spark), "2026-12-02"
+    schema = "job string, folder string, customer string"
+
+    def stored():
+        return sorted(map(tuple, store.read_table(spark, root, "mismatches", day).select("job", "folder", "customer").collect()))
+
+    first = [("a", "1", "x"), ("a", "2", "y"), ("b", "1", "z"), ("c", "1", "w")]
+    store._write(spark.createDataFrame(first, schema), root, "mismatches", day, ["job", "folder"])
+    assert stored() == first
+    # Job a loses a folder, b loses all, d is new; c is not asked for.
+    now = spark.createDataFrame([("a", "1", "v"), ("c", "1", "no"), ("d", "3", "u")], schema)
+    for _ in range(2):
+        store._write(now, root, "mismatches", day, ["job", "folder"], ["a", "b", "d"])
+        assert stored() == [("a", "1", "v"), ("c", "1", "w"), ("d", "3", "u")]
+    # Nothing was stored for this day before.
+    store._write(now, root, "mismatches", "2026-12-03", ["job", "folder"], ["d"])
+    assert store.read_table(spark, root, "mismatches", "2026-12-03").count() == 1
+
+
 def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_path):
     links = spark.read.parquet(f"{data_dir}/sf0.001/partner_links.parquet")
     links.repartition(3).write.parquet(f"{tmp_path}/partner_links.parquet")

@@ -1,9 +1,9 @@
 """Token ids and token counts of whole texts, word by word.
 
-Both classes read a tokenizer's own definition and ask the tokenizer itself
-for every distinct piece of text once.  A text is cut only where the
-tokenizer's own word pattern always ends a word, so the pieces' tokens joined
-together are the tokens of the whole text.
+Both classes read a tokenizer's own definition and look at every distinct
+piece of text once.  A text is cut only where the tokenizer's own word pattern
+always ends a word, so the pieces' tokens joined together are the tokens of the
+whole text.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
+from masteraudit.llm.transducer import TokenTransducer
+
 # Letters of Western European languages, and ASCII digits and signs.  The
 # apostrophe is missing: it starts contractions, which belong to no run.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -32,7 +34,7 @@ def tokenizer_file(folder: str, name: str) -> str:
 
 
 class _Pieces(dict):
-    """What the tokenizer says of a piece of text, asked once for each distinct piece."""
+    """What is found for a piece of text, asked once for each distinct piece."""
 
     def __init__(self, ask):
         super().__init__()
@@ -73,7 +75,7 @@ class TokenIds:
 
 
 class TokenCounter:
-    """Counts tokens of a byte-level tokenizer by asking it once for each distinct piece of text.
+    """Counts tokens of a byte-level tokenizer with a transducer, once for each distinct piece of text.
 
     Pieces are runs of letters, runs of signs and white space, each with the
     space before it.  A piece surely starts wherever a space follows another
@@ -92,11 +94,17 @@ class TokenCounter:
     chunk = 1 << 16
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.emits = _Pieces(self._ask)
-
-    def _ask(self, piece: str) -> int:
-        return len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        tokenizer = Tokenizer.from_str(definition)
+        self.words = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.transducer = TokenTransducer(tokenizer)
+        special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        # A special string is one token and parts the words beside it.
+        self.special = re.compile("|".join(sorted(special, key=len, reverse=True)) or r"(?!)")
+        self.emits = _Pieces(self._count)
+
+    def _count(self, piece: str) -> int:
+        parts = self.special.split(piece)
+        return len(parts) - 1 + sum(self.transducer.count(word) for part in parts for word, _ in self.words(part))
 
     def emitted(self, text: str) -> int:
         """Tokens of a text that begins and ends at a sure start."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from masteraudit.llm import mixing, packing, page_text, quality, secret_scan, simhash, toxicity
+from masteraudit.llm import mixing, packing, page_text, quality, secret_scan, simhash, toxicity, transducer
 from masteraudit.llm.tokenizing import TokenCounter, TokenIds, tokenizer_file
 
 DOCS = "doc_id long, text string, source string, size string"
@@ -52,6 +53,19 @@ def test_tokens_equal_the_tokenizers(name):
             assert count(text[:3000]) == len(tokenizer.encode(text[:3000], add_special_tokens=False).ids)
 
 
+def test_transducer_counts_words_as_the_tokenizer_does(monkeypatch):
+    tokenizer = Tokenizer.from_str(definition("byte_bpe_50k.json"))
+    monkeypatch.setattr(transducer, "KEPT", 5000)
+    counter, rng = transducer.TokenTransducer(tokenizer), random.Random(3)
+    tokens = sorted(tokenizer.get_vocab(with_added_tokens=False))
+    letters = sorted({letter for token in tokens for letter in token})
+    for parts in (tokens, letters, "aeinrst", "=-"):
+        for _ in range(1000):
+            word = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+            assert counter.count(word) == len(tokenizer.model.tokenize(word)), word
+    assert counter.count("") == 0
+
+
 @pytest.mark.parametrize("weights", [None, {"s1": 3, None: 1}])
 def test_packing_holds_every_token_once_without_gaps(docs, weights):
     tokenizer = Tokenizer.from_str(definition("word_bpe_49k.json"))

@@ -20,7 +20,9 @@ def data(spark):
     return frame, np.array([r[1] for r in rows])
 
 
-def test_near_duplicates_equal_all_pairs(data):
+@pytest.mark.parametrize("block", [1024, 20])
+def test_near_duplicates_equal_all_pairs(data, monkeypatch, block):
+    monkeypatch.setattr(vector_dedup, "BLOCK", block)
     frame, vectors = data
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     links = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
@@ -31,6 +33,30 @@ def test_near_duplicates_equal_all_pairs(data):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (900, 901, 902, 903, 904))
 
 
+def test_equal_vectors_are_linked_and_counted(spark):
+    rows = [(i, [1.0, 0.0, 0.0]) for i in range(5, 45)] + [(i, [0.99, 0.1, 0.0]) for i in range(3)] + [(99, [0.0, 0.0, 2.0]), (98, [1.0, 0.0])]
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    wanted = [(i, 42, 0) for i in [0, 1, 2, *range(5, 45)]] + [(98, 0, 98), (99, 0, 99)]
+    assert sorted(map(tuple, found)) == wanted
+
+
+def test_a_vector_meets_about_as_many_others_at_any_size():
+    def met(vectors, dims=64):
+        tables, cuts = vector_dedup.tables_and_cuts(vectors, 0.95)
+        rng = np.random.default_rng(1)
+        a = rng.standard_normal((4000, dims))
+        a /= np.linalg.norm(a, axis=1)[:, None]
+        away = rng.standard_normal((4000, dims))
+        away -= (away * a).sum(axis=1)[:, None] * a
+        near = 0.95 * a + np.sqrt(1 - 0.95**2) * away / np.linalg.norm(away, axis=1)[:, None]
+        cells = [vector_dedup.table_cells(x, tables, cuts) for x in (a, near)]
+        return vectors * tables * vector_dedup.same_interval(0.0) ** cuts, (cells[0] == cells[1]).any(axis=1).mean()
+
+    strangers, recall = zip(*(met(10**power) for power in (4, 5, 6, 7)))
+    assert min(recall) > 0.99
+    assert max(strangers) < 5 * min(strangers)
+
+
 def test_highest_products_equal_brute_force(data):
     frame, vectors = data
     whole = np.vstack([np.floor(vectors * 256), np.zeros(16)])

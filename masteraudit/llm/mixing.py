@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from masteraudit.llm.shared import join_few, numbered, running_total
+from masteraudit.llm.shared import free_name, join_few, numbered, running_total
 
 # Documents of similar size that one task puts in order at a time.
 BUCKET_ROWS = 4096
@@ -96,12 +96,17 @@ def copies_to_take(
 def mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 1
 ) -> DataFrame:
-    """The mixed corpus: the given rows with all their columns, each as often as the mix takes it."""
-    rows = numbered(docs.withColumn("_size", word_count()), "mix")
-    sizes = sampled(rows.select("_row", "source", F.col("_size").alias("size")), weights, share, most, seed)
-    taken = sizes.where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
+    """The mixed corpus: the given rows with all their columns, each as often as the mix takes it.
+
+    A null or empty text counts no words and is taken like the others of its
+    source; repeated rows count each on their own, and no rows give none.
+    """
+    row, size, copies, copy = (free_name(docs, name) for name in ("_row", "_size", "_copies", "_copy"))
+    rows = numbered(docs.withColumn(size, word_count()), "mix", row)
+    sizes = sampled(rows.select(F.col(row).alias("_row"), "source", F.col(size).alias("size")), weights, share, most, seed)
+    taken = sizes.where("copies > 0").select(F.col("_row").alias(row), F.col("copies").cast("int").alias(copies))
     return (
-        rows.join(taken.hint("shuffle_hash"), "_row")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        rows.join(taken.hint("shuffle_hash"), row)
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
         .select(*docs.columns)
     )

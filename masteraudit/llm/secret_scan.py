@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from masteraudit.llm.shared import from_text
+from masteraudit.llm.shared import free_name, from_text
 from masteraudit.llm.trees import Trees, random_forest
 
 # Findings that the forest learns from, at most, of each label.
@@ -167,7 +167,11 @@ def chances(forest: Trees | None, features: list[list[float]]) -> np.ndarray:
 
 
 def secrets(docs: DataFrame, forest: Trees | None, least: float = 0.5) -> DataFrame:
-    """Confirmed credentials: ``doc_id``, ``start`` and ``length`` in characters, ``score``.  A null text has none."""
+    """Confirmed credentials: ``doc_id``, ``start`` and ``length`` in characters, ``score``.
+
+    A null or empty text has none.  Repeated rows each return their own, and no
+    rows give none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,6 +193,7 @@ def redacted(docs: DataFrame, forest: Trees | None, least: float = 0.5, mark: st
                 text = text[: finding.start] + mark + text[finding.start + finding.length :]
         return (text,)
 
-    columns = docs.withColumn("_null", F.col("text").isNull())
+    null = free_name(docs, "_null")
+    columns = docs.withColumn(null, F.col("text").isNull())
     done = from_text(columns, "text", lambda: clean, [("text", T.StringType())])
-    return done.withColumn("text", F.when(~F.col("_null"), F.col("text"))).select(*docs.columns)
+    return done.withColumn("text", F.when(~F.col(null), F.col("text"))).select(*docs.columns)

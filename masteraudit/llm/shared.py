@@ -37,6 +37,14 @@ def numbered(df: DataFrame, label: str, name: str = "_row") -> DataFrame:
     return written(df.withColumn(name, F.monotonically_increasing_id()), label)
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores added until no given column has that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 # Rows of a table, such as one row per source, that may be sent whole to every task.
 FEW = 10_000
 

@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on every row its predecessor
 kept and returns the columns of ``documents``; the last one returns packed
 pieces.  ``run`` writes each stage's rows once and reads them again.
+
+A null text counts as an empty one and stays null.  Rows with the same id, or
+equal in every column, are documents of their own.  Columns that a stage does
+not know pass through unchanged, whatever their names, up to packing, which
+leaves them out.  An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,22 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masteraudit.llm import mixing, packing, quality, secret_scan, simhash
-from masteraudit.llm.shared import numbered, written
+from masteraudit.llm.shared import free_name, numbered, written
 from masteraudit.llm.tokenizing import tokenizer_file
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text the quality classifier rejects."""
-    model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.scored(docs, model, "_quality").where(F.col("_quality") >= 0.7).select(*docs.columns)
+    model, score = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), free_name(docs, "_quality")
+    return quality.scored(docs, model, score).where(F.col(score) >= 0.7).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of every group of near-duplicate texts."""
-    rows = numbered(docs, "distinct-texts")
-    groups = simhash.near_duplicates(rows, words=3, max_bits=3, doc_id="_row")
-    kept = groups.where(F.col("_row") == F.col("component_id")).select("_row")
-    return rows.join(kept.hint("shuffle_hash"), "_row").select(*docs.columns)
+    """Keep the first row of every group of near-duplicate texts; all texts without words are one group."""
+    row = free_name(docs, "_row")
+    rows = numbered(docs, "distinct-texts", row)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), words=3, max_bits=3)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return rows.join(kept.hint("shuffle_hash"), row).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

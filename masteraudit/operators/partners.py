@@ -1,9 +1,11 @@
 """Partner links: enrichment, the BP -> PY -> ZY chain and link diagnostics.
 
 The central payer of a national chain can be named by a tenth of all links.
-Joins keyed on the partner number (enrichment) rely on AQE's skew-join split
-of the link side; counts per partner are aggregated map-side before any
-shuffle, so the hot partner costs one partial row per task.
+Where links are stored, enrichment finds such partners first and sends their few
+master rows to every task, so their links spread over all of them.  Where links
+would have to be made twice for that, it relies on AQE's skew-join split.
+Counts per partner are aggregated map-side before any shuffle, so the hot
+partner costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -21,11 +23,42 @@ from masteraudit.sources.files import PARTNER_ROLES, role_files
 PARTNER_ATTRIBUTES = ("name", "tax_id", "block1", "block2")
 
 
-def partner_enrichment(links: DataFrame, scopes: DataFrame, master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+# A partner is hot if it is named by more than one in this many links of all jobs, so there are fewer hot partners than this.
+HOT_SHARE = 1000
+
+
+def hot_partners(in_job: DataFrame) -> DataFrame:
+    """``job`` and ``partner`` of the partners that more than one in ``HOT_SHARE`` of all rows name."""
+    named = in_job.groupBy("job", "partner").agg(F.count("*").alias("_n"))
+    least = named.agg((F.sum("_n") / HOT_SHARE).alias("_least"))
+    return named.join(F.broadcast(least), F.col("_n") > F.col("_least")).select("job", "partner")
+
+
+def with_master_rows(in_job: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Left join on ``job`` and ``partner``, of which ``lookup`` has one row each; no hot partner fills a task.
+
+    Links of hot partners get their master row by broadcast.  They then pass
+    through the shuffled join under keys of their own, which match nothing.
+    """
+    keys = ["job", "partner"]
+    found = [c for c in lookup.columns if c not in keys]
+    few = F.broadcast(hot_partners(in_job)).join(lookup, keys, "left").select(*keys, F.struct(*found).alias("_hot"))
+    named = F.concat(F.lit("="), "partner")
+    sent = in_job.join(F.broadcast(few), keys, "left").withColumn(
+        "_key", F.when(F.col("_hot").isNull(), named).otherwise(F.xxhash64("folder", "role", "customer").cast("string"))
+    )
+    joined = sent.join(lookup.withColumn("_key", named).drop("partner"), ["job", "_key"], "left")
+    return joined.withColumns({c: F.coalesce(f"_hot.{c}", c) for c in found}).drop("_hot", "_key")
+
+
+def partner_enrichment(
+    links: DataFrame, scopes: DataFrame, master: DataFrame, keep: Sequence[str] = (), split_hot: bool = False
+) -> DataFrame:
     """Each link of a job's folders with the partner's master attributes for that job.
 
     A partner absent from the job's lookup keeps its number, ``matched`` is
     false and its attributes are ''.  Columns of ``links`` named in ``keep`` stay.
+    ``split_hot`` reads the links once more to spread those of hot partners.
     """
     in_job = links.join(scopes.select("job", "folder"), "folder")
     lookup = master.select(
@@ -34,7 +67,7 @@ def partner_enrichment(links: DataFrame, scopes: DataFrame, master: DataFrame, k
         F.lit(True).alias("_hit"),
         *[F.col(a).alias(f"p_{a}") for a in PARTNER_ATTRIBUTES],
     )
-    joined = in_job.join(lookup, ["job", "partner"], "left")
+    joined = with_master_rows(in_job, lookup) if split_hot else in_job.join(lookup, ["job", "partner"], "left")
     return joined.select(
         "job",
         "folder",

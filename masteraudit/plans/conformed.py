@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from masteraudit.functions.ids import blank_id
 from masteraudit.operators.diagnostics import link_coverage, with_fanout
 from masteraudit.operators.exceptions import flag_exceptions
+from masteraudit.operators.partners import partner_enrichment
 from masteraudit.plans.audit import Audit
 from masteraudit.rules import AuditRules
 from masteraudit.session import new_work_dir, write_once
@@ -114,6 +115,10 @@ class ConformedAudit(Audit):
         rows = self.store.table("links").join(F.broadcast(readable), "file_id", "left_semi")
         return rows.select("folder", "role", "customer", "partner").distinct()
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return partner_enrichment(self.links, self.scopes, self.master, split_hot=True)
+
     @cached_property
     def exceptions(self) -> DataFrame:
         rows = self.store.spark.read.parquet(f"{self.store.root}/exceptions")

@@ -219,7 +219,7 @@ def stale_link_report(keyed_links: DataFrame, export_files: DataFrame) -> DataFr
     ``keyed_links``: link rows with repaired keys and their ``file_id``,
     blank keys and failed folders already removed.
     """
-    current = current_partner_files(export_files)
+    current = write_once(current_partner_files(export_files), "current-partner-files")
     tagged = keyed_links.join(current, ["folder", "role"], "left").withColumn(
         "_is_current", F.coalesce(F.col("file_id") == F.col("current_file"), F.lit(False))
     )

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import re
+
 import pytest
 
+from masteraudit import jobs
 from masteraudit.plans.audit import Audit
-from masteraudit.sources.tables import ExportTables
+from masteraudit.sources.tables import TABLE_NAMES, ExportTables
+from tests.conftest import export_file, make_tables
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +38,38 @@ def test_link_scan_reads_only_needed_columns(audit):
 def test_exception_scan_reads_only_needed_columns(audit):
     plan = _plan(audit.exceptions)
     assert "ReadSchema: struct<file_id:bigint,row_no:bigint,so:string,customer:string,comment_om:string>" in plan
+
+
+@pytest.fixture(scope="module")
+def two_exports(spark, tmp_path_factory) -> str:
+    """Two Base files and two partner files of one folder, with many rows each (made up for the test)."""
+    files = [
+        export_file(1, "exports/3801/Base_1.xlsx", modified=dt.datetime(2026, 10, 1)),
+        export_file(2, "exports/3801/Base_2.xlsx"),
+        export_file(3, "exports/3801/BP_old.xlsx", modified=dt.datetime(2026, 10, 1)),
+        export_file(4, "exports/3801/BP.xlsx"),
+    ]
+    names = [hashlib.sha256(b"%d" % i).hexdigest() for i in range(1500)]
+    base = [(f, "3801", i, "3801", str(i), names[i], "", "", "", "", "", "", "M" if (i + f) % 5 else "", "") for f in (1, 2) for i in range(2, 1500)]
+    links = [(f, "3801", "BP", str(i), f"{i + f}.0") for f in (3, 4) for i in range(2, 1500)]
+    exceptions = [(5, 2, "3801", "9999", "approved")]
+    tables = make_tables(spark, files, base, links, exceptions, [("a", "3801", 0)])
+    folder = str(tmp_path_factory.mktemp("two-exports"))
+    for name in TABLE_NAMES:
+        getattr(tables, name).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [("stale_link_report", 1498)],
+)
+def test_no_task_gets_all_rows_of_a_file_or_folder(spark, two_exports, job, n_rows):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        result = getattr(jobs, job)(spark, two_exports)
+        assert result.count() == n_rows
+        # A sorted join by these keys alone has as many busy tasks as there are files.
+        assert not re.search(r"SortMergeJoin \[(file_id|folder)#\d+L?(, role#\d+)?\]", _plan(result))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

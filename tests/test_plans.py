@@ -10,6 +10,7 @@ import pytest
 
 from masteraudit import jobs
 from masteraudit.plans.audit import Audit
+from masteraudit.sources.ingest import link_ingest
 from masteraudit.sources.tables import TABLE_NAMES, ExportTables
 from tests.conftest import export_file, make_tables
 
@@ -73,3 +74,12 @@ def test_no_task_gets_all_rows_of_a_file_or_folder(spark, two_exports, job, n_ro
         assert not re.search(r"SortMergeJoin \[(file_id|folder)#\d+L?(, role#\d+)?\]", _plan(result))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_links_are_read_without_a_sorted_join_by_folder(spark, two_exports):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        tables = ExportTables.read_parquet(spark, two_exports)
+        assert "SortMergeJoin" not in _plan(link_ingest(tables.export_files, tables.partner_links))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

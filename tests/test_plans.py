@@ -63,7 +63,7 @@ def two_exports(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(
     ("job", "n_rows"),
-    [("stale_link_report", 1498), ("bill_to_status_changes", 600), ("stale_exception_report", 1)],
+    [("stale_link_report", 1498), ("bill_to_status_changes", 600), ("stale_exception_report", 1), ("base_snapshot_delta", 600)],
 )
 def test_no_task_gets_all_rows_of_a_file_or_folder(spark, two_exports, job, n_rows):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masteraudit.functions.ids import blank_id
+from masteraudit.operators.customers import customer_survivorship
 from masteraudit.operators.diagnostics import link_coverage, with_fanout
 from masteraudit.operators.exceptions import flag_exceptions
 from masteraudit.operators.partners import partner_enrichment
@@ -109,6 +110,11 @@ class ConformedAudit(Audit):
         readable = self.latest_base.join(self.failed, "folder", "left_anti").select("file_id")
         return self.store.table("base").join(F.broadcast(readable), "file_id", "left_semi")
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Not written, so that they keep the buckets of the stored rows."""
+        return customer_survivorship(self.base)
+
     @cached_property
     def links(self) -> DataFrame:
         readable = self.files.where(F.col("file_name") != "").join(self.failed, "folder", "left_anti").select("file_id")

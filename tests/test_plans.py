@@ -80,6 +80,14 @@ def test_links_are_read_without_a_sorted_join_by_folder(spark, two_exports):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     try:
         tables = ExportTables.read_parquet(spark, two_exports)
-        assert "SortMergeJoin" not in _plan(link_ingest(tables.export_files, tables.partner_links))
+        plan = _plan(link_ingest(tables.export_files, tables.partner_links))
+        assert "SortMergeJoin" not in plan
+        assert "ReadSchema: struct<folder:string,role:string,customer:string,partner:string>" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_are_conformed_once_for_all_stages(audit):
+    for stage in (audit.mismatches, audit.suggestion_report, audit.checked_counts):
+        plan = _plan(stage)
+        assert "partner_links.parquet" not in plan and "base_rows.parquet" not in plan

@@ -60,14 +60,15 @@ class ConformedStore:
         store._write("base", conform_base_rows(tables.base_rows, swaps), buckets)
         # Blank keys are told from the cells as they are, so that the repair is not done twice.
         whole = tables.partner_links.where(~blank_id("customer") & ~blank_id("partner"))
-        store._write("links", link_keys(whole).drop("blank_key").distinct(), buckets)
+        store._write("links", link_keys(whole).drop("blank_key"), buckets, distinct=True)
         exception_keys(tables.exception_rows, store.files).write.partitionBy("file_id").parquet(f"{root}/exceptions")
         return store
 
-    def _write(self, table: str, rows: DataFrame, buckets: int) -> None:
+    def _write(self, table: str, rows: DataFrame, buckets: int, distinct: bool = False) -> None:
         # Dealt out as the buckets are, so that every task writes one bucket and not a piece of each.
+        dealt = rows.repartition(buckets, *BUCKET_KEY)
         (
-            rows.repartition(buckets, *BUCKET_KEY)
+            (dealt.distinct() if distinct else dealt)
             .write.partitionBy("file_id")
             .bucketBy(buckets, *BUCKET_KEY)
             .sortBy(*BUCKET_KEY)

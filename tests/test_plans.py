@@ -91,3 +91,11 @@ def test_rows_are_conformed_once_for_all_stages(audit):
     for stage in (audit.mismatches, audit.suggestion_report, audit.checked_counts):
         plan = _plan(stage)
         assert "partner_links.parquet" not in plan and "base_rows.parquet" not in plan
+
+
+def test_links_are_compared_only_after_they_are_dealt_out(spark, two_exports):
+    tables = ExportTables.read_parquet(spark, two_exports)
+    plan = _plan(link_ingest(tables.export_files, tables.partner_links))
+    # Below the exchange, an aggregate would keep nearly all links of a split in memory.
+    dealt = plan.index("REPARTITION_BY_COL")
+    assert "HashAggregate" in plan[:dealt] and "HashAggregate" not in plan[dealt:]

@@ -11,7 +11,7 @@ import pytest
 from masteraudit import jobs
 from masteraudit.plans.audit import Audit
 from masteraudit.sources.ingest import link_ingest
-from masteraudit.sources.tables import TABLE_NAMES, ExportTables
+from masteraudit.sources.tables import TABLE_NAMES, ExportTables, in_small_parts
 from tests.conftest import export_file, make_tables
 
 
@@ -99,3 +99,11 @@ def test_links_are_compared_only_after_they_are_dealt_out(spark, two_exports):
     # Below the exchange, an aggregate would keep nearly all links of a split in memory.
     dealt = plan.index("REPARTITION_BY_COL")
     assert "HashAggregate" in plan[:dealt] and "HashAggregate" not in plan[dealt:]
+
+
+def test_large_splits_of_base_rows_are_dealt_out(spark, two_exports):
+    rows = spark.read.parquet(f"{two_exports}/base_rows.parquet")
+    assert in_small_parts(rows).rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    dealt = in_small_parts(rows, most=500)
+    assert max(dealt.rdd.glom().map(len).collect()) <= 500
+    assert dealt.exceptAll(rows).count() == 0 and dealt.count() == rows.count()

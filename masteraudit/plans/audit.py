@@ -132,10 +132,15 @@ class Audit:
     def enriched(self) -> DataFrame:
         return partner_enrichment(self.links, self.scopes, self.master)
 
+    @cached_property
+    def role_links(self) -> DataFrame:
+        """The enriched links, written once: the role chain reads them for every role."""
+        return write_once(self.enriched, "enriched-links")
+
     @cached_property
     def chain(self) -> DataFrame:
         """Role chain of every customer kept after exceptions (eligible or not)."""
-        return role_chain_join(self.in_job.where(~F.col("excepted")), self.enriched)
+        return role_chain_join(self.in_job.where(~F.col("excepted")), self.role_links)
 
     @cached_property
     def checked(self) -> DataFrame:
@@ -145,7 +150,7 @@ class Audit:
         before the partner joins and those joins see eligible customers only.
         """
         eligible = self.in_job.where(~F.col("excepted") & (F.col("reason") == ""))
-        return with_verdicts(role_chain_join(eligible, self.enriched))
+        return with_verdicts(role_chain_join(eligible, self.role_links, to_check=True))
 
     @cached_property
     def checked_counts(self) -> DataFrame:

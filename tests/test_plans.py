@@ -107,3 +107,9 @@ def test_large_splits_of_base_rows_are_dealt_out(spark, two_exports):
     dealt = in_small_parts(rows, most=500)
     assert max(dealt.rdd.glom().map(len).collect()) <= 500
     assert dealt.exceptAll(rows).count() == 0 and dealt.count() == rows.count()
+
+
+def test_links_are_enriched_once_for_all_roles(audit):
+    # The job lookup picks a customer's first folder; only enrichment needs it.
+    lookup = "min(struct(pos"
+    assert lookup in _plan(audit.enriched) and lookup not in _plan(audit.mismatches)

@@ -59,6 +59,13 @@ class Audit:
         scopes = audit_scope_assignment(tables.audit_scopes, latest_base_file(tables.export_files), mode="single")
         return cls(tables, rules, scopes)
 
+    def regrouped(self, scopes: DataFrame) -> "Audit":
+        """The audit of other jobs over the same files, which are not read and conformed again."""
+        other = Audit(self.tables, self.rules, scopes)
+        for shared in ("folder_status", "latest_base", "customers", "links", "exceptions"):
+            setattr(other, shared, getattr(self, shared))
+        return other
+
     # ---- inputs -------------------------------------------------------
     # Scopes and the file-level tables below are as small as the file listing
     # (one row per job folder, folder or file) whatever the data volume, and

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from masteraudit import jobs
 from masteraudit.plans import audit as audit_plan
+from masteraudit.plans import store
+from masteraudit.plans.audit import Audit
+from masteraudit.sources.tables import ExportTables
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +23,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_publishing_some_jobs_audits_no_others(spark, folder, tmp_path, monkeypatch):
+    made, reported = store._report_rows, []
+    monkeypatch.setattr(store, "_report_rows", lambda audit, day: reported.append(audit) or made(audit, day))
+    audit = Audit(ExportTables.read_parquet(spark, folder))
+    store.publish(audit, str(tmp_path), dt.date(2026, 12, 2), ["3801_3803"])
+    assert [r.job for r in reported[0].role_links.select("job").distinct().collect()] == ["3801_3803"]
+    stored = store.read_table(spark, str(tmp_path), "mismatches", "2026-12-02").select("job", "customer", "bp", "py", "zy")
+    whole = audit.mismatches.where(F.col("job") == "3801_3803").select(*stored.columns)
+    assert stored.count() == whole.count() > 0 and stored.exceptAll(whole).count() == 0
+
+
 def test_two_groupings_read_the_exports_once(spark, folder, monkeypatch):
     made, calls = audit_plan.link_ingest, []
     monkeypatch.setattr(audit_plan, "link_ingest", lambda *a, **k: calls.append(1) or made(*a, **k))

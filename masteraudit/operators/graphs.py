@@ -54,22 +54,16 @@ def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Component label (smallest node) of every node, per graph ``keys``.
+def _stars(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``u`` and ``v``, per graph ``keys``: every node but the smallest of its component, and that smallest node.
 
-    ``edges``: (*keys, u, v), undirected; self-loops only declare nodes.
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     shrink each component to a star around its smallest node in a
     logarithmic number of rounds, and a hub node is handled by partial
     aggregation instead of one task collecting its neighbours.
     """
-    given, _, _ = _write_round(edges.select(*keys, "u", "v"))
-    nodes = given.select(*keys, F.explode(F.array("u", "v")).alias("node")).distinct()
-    current, at, state = _write_round(
-        given.where(F.col("u") != F.col("v"))
-        .select(*keys, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-        .distinct()
-    )
+    linked = edges.where(F.col("u") != F.col("v"))
+    current, at, state = _write_round(linked.select(*keys, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     while state[0]:
         current, next_at, next_state = _write_round(_small_star(_large_star(current, keys), keys))
         remove_work_dir(edges.sparkSession, at)
@@ -77,23 +71,43 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
         if next_state == state:
             break
         state = next_state
-    # Converged: every edge joins a node to its component's smallest node.
-    label = current.select(*keys, F.col("u").alias("node"), F.col("v").alias("component"))
+    return current
+
+
+def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Component label (smallest node) of every node, per graph ``keys``.
+
+    ``edges``: (*keys, u, v), undirected; self-loops only declare nodes.
+    """
+    given, _, _ = _write_round(edges.select(*keys, "u", "v"))
+    nodes = given.select(*keys, F.explode(F.array("u", "v")).alias("node")).distinct()
+    label = _stars(given, keys).select(*keys, F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(label, [*keys, "node"], "left").select(
         *keys, "node", F.coalesce("component", "node").alias("component")
     )
 
 
 def account_family_components(links: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Families of accounts connected by any partner link within a job, with their sizes."""
-    edges = links.join(scopes.select("job", "folder"), "folder").select(
-        "job", F.col("customer").alias("u"), F.col("partner").alias("v")
-    )
-    labelled = connected_components(edges, ["job"])
-    sizes = labelled.groupBy("job", "component").agg(F.count("*").alias("size"))
-    return labelled.join(sizes, ["job", "component"]).select(
-        "job", F.col("node").alias("account"), "component", "size"
+    """Families of accounts connected by any partner link within a job, with their sizes.
+
+    The accounts of every job are numbered first.  The search then compares and
+    groups plain numbers, where account names would be sorted in every round.
+    """
+    pairs = links.join(scopes.select("job", "folder").where(F.col("job").isNotNull()), "folder").select(
+        "job", F.least("customer", "partner").alias("u"), F.greatest("customer", "partner").alias("v")
     )
+    pairs, _, _ = _write_round(pairs.distinct())
+    accounts = pairs.select("job", F.explode(F.array("u", "v")).alias("account")).distinct()
+    # Written, so that every reader sees the same numbers.
+    accounts, _, _ = _write_round(accounts.withColumn("id", F.monotonically_increasing_id()))
+    edges = pairs.where(F.col("u") != F.col("v"))
+    for end in ("u", "v"):
+        ids = accounts.select("job", F.col("account").alias(end), F.col("id").alias(f"{end}_id"))
+        edges = edges.join(ids, ["job", end]).drop(end)
+    centre = _stars(edges.select(F.col("u_id").alias("u"), F.col("v_id").alias("v"))).select(F.col("u").alias("id"), F.col("v").alias("centre"))
+    found, _, _ = _write_round(accounts.join(centre, "id", "left").select("job", "account", F.coalesce("centre", "id").alias("centre")))
+    families = found.groupBy("centre").agg(F.min("account").alias("component"), F.count("*").alias("size"))
+    return found.join(families, "centre").select("job", "account", "component", "size")
 
 
 def partner_chain_resolution(links: DataFrame) -> DataFrame:

@@ -71,6 +71,20 @@ def test_account_families(spark):
     assert got == _components_brute([(c, p) for _, _, c, p in EDGES])
 
 
+def test_account_families_of_several_jobs(spark, monkeypatch):
+    """Jobs that share accounts keep their own families; the search sees no account names."""
+    searched, stars = [], graphs._stars
+    monkeypatch.setattr(graphs, "_stars", lambda edges, *keys: searched.append(edges.dtypes) or stars(edges, *keys))
+    links = spark.createDataFrame(EDGES, LINK_SCHEMA)
+    jobs = {"J": ["3801", "3802"], "K": ["3802"], "L": ["3801"]}
+    scopes = spark.createDataFrame([(j, f, i) for j, fs in jobs.items() for i, f in enumerate(fs)], "job string, folder string, pos int")
+    found = graphs.account_family_components(links, scopes).collect()
+    for job, folders in jobs.items():
+        got = {r["account"]: (r["component"], r["size"]) for r in found if r["job"] == job}
+        assert got == _components_brute([(c, p) for f, _, c, p in EDGES if f in folders])
+    assert searched == [[("u", "bigint"), ("v", "bigint")]]
+
+
 def test_chain_resolution(spark):
     checkpoint_root(spark)
     links = spark.createDataFrame(EDGES, LINK_SCHEMA)

@@ -85,6 +85,13 @@ class ConformedStore:
         """All stored rows of ``base`` or ``links``."""
         return self.spark.table(f"{self.name}_{name}")
 
+    def first_listed(self) -> DataFrame:
+        """``listed``: the day of the first exception list that names a (so, customer)."""
+        days = self.files.select("file_id", F.to_date("modified_at").alias("day")).where(F.col("day").isNotNull())
+        listings = self.spark.read.schema("so string, customer string, file_id bigint").parquet(f"{self.root}/exceptions")
+        rows = listings.join(F.broadcast(days), "file_id")
+        return write_once(rows.groupBy("so", "customer").agg(F.min("day").alias("listed")), "first-listed")
+
     def audit(self, scopes: DataFrame, until: dt.date | None = None, rules: AuditRules | None = None) -> "ConformedAudit":
         """The audit of some jobs, as of the end of a day if one is given."""
         return ConformedAudit(self, scopes, until, rules)
@@ -144,19 +151,29 @@ class ConformedAudit(Audit):
 
 
 def changed_scopes(listing: DataFrame, scopes: DataFrame) -> DataFrame:
-    """``day`` and ``job``: the days on which files of a job's folders arrived, or an exception list of any folder."""
-    arrived = listing.select(F.to_date("modified_at").alias("day"), "folder", (F.col("file_name") == files.EXCEPTION_FILE_NAME).alias("list"))
-    own = arrived.join(scopes.select("job", "folder"), "folder").select("day", "job")
+    """``day`` and ``job``: the days that changed a job's report, by exports of its folders or an exception list of any folder.
+
+    ``since`` is the last day up to then on which exports of the job arrived.
+    """
+    is_list = F.coalesce(F.col("file_name") == files.EXCEPTION_FILE_NAME, F.lit(False))
+    arrived = listing.select(F.to_date("modified_at").alias("day"), "folder", is_list.alias("list")).where(F.col("day").isNotNull())
+    own = arrived.where(~F.col("list")).join(scopes.select("job", "folder"), "folder").select("day", "job", F.col("day").alias("since"))
     lists = F.broadcast(arrived.where("list").select("day").distinct())
-    return own.unionByName(scopes.select("job").distinct().join(lists, how="cross").select("day", "job")).distinct()
+    by_list = scopes.select("job").distinct().join(lists, how="cross").select("day", "job", F.lit(None).cast("date").alias("since"))
+    days = own.unionByName(by_list).groupBy("job", "day").agg(F.max("since").alias("since"))
+    so_far = F.max("since").over(Window.partitionBy("job").orderBy("day"))
+    return days.withColumn("since", so_far).where(F.col("since").isNotNull())
 
 
 def mismatch_ageing(store: ConformedStore, scopes: DataFrame) -> DataFrame:
-    """When each customer's mismatch appeared and was resolved, from an audit of every day on which files arrived.
-
-    A job is audited again only on days that changed its inputs; in between its
-    report stays the same.  Days on which a folder cannot be audited are
-    skipped for it.  One row per job, folder, customer and unbroken period.
+    """When each customer's mismatch appeared and was resolved, over all days on which files arrived.
+
+    A job is audited again only on days that brought exports of its folders; in
+    between its verdicts stay the same.  Exception lists only take customers out
+    of the report, so these audits run without them, and a customer's mismatches
+    count until the day it is first listed.  Days on which a folder cannot be
+    audited are skipped for it.  One row per job, folder, customer and unbroken
+    period.
     """
     spark = store.spark
     scopes = write_once(scopes.select("job", "folder", F.col("pos").cast("int").alias("pos")).dropDuplicates(["job", "folder"]), "scopes")
@@ -165,32 +182,34 @@ def mismatch_ageing(store: ConformedStore, scopes: DataFrame) -> DataFrame:
     root = new_work_dir(spark, "mismatches-by-day")
 
     def audit_day(day: dt.date) -> DataFrame:
-        jobs = changed.where(F.col("day") == F.lit(day)).select("job")
+        jobs = changed.where((F.col("day") == F.lit(day)) & (F.col("since") == F.lit(day))).select("job")
         audit = store.audit(scopes.join(jobs, "job", "left_semi"), until=day)
-        audited = write_once(audit.audited_scopes.select("job", "folder", F.lit(day).alias("day")), "audited-day")
+        audited = write_once(audit.audited_scopes.select("job", "folder", F.lit(day).alias("since")), "audited-day")
         if audited.limit(1).count():
+            audit.exceptions = spark.createDataFrame([], "so string, customer string, comment_om string")
             # Read by the job lookup and by the audit itself.
             audit.customers, audit.links = write_once(audit.customers, "customers"), write_once(audit.links, "links")
             labels = F.sort_array(F.collect_set("comment_md_analyst")).alias("labels")
-            audit.mismatches.groupBy("job", "folder", "customer").agg(labels).write.parquet(f"{root}/day={day}")
+            audit.mismatches.groupBy("job", "folder", "so", "customer").agg(labels).write.parquet(f"{root}/since={day}")
         return audited
 
-    found = spark.createDataFrame([], "job string, folder string, customer string, labels array<string>, day date")
-    audited = spark.createDataFrame([], "job string, folder string, day date")
+    found = spark.createDataFrame([], "job string, folder string, so string, customer string, labels array<string>, since date")
+    audited = spark.createDataFrame([], "job string, folder string, since date")
     # The days do not depend on each other, and a single small day leaves most of a cluster idle.
     with ThreadPoolExecutor(AT_ONCE) as pool:
-        audited = reduce(DataFrame.unionByName, pool.map(audit_day, [r.day for r in changed.select("day").distinct().collect()]), audited)
+        audited = reduce(DataFrame.unionByName, pool.map(audit_day, [r.since for r in changed.select("since").distinct().collect()]), audited)
     if audited.limit(1).count():
         found = spark.read.schema(found.schema).parquet(root)
-    return _periods(found, audited, latest)
+    return _periods(found.join(store.first_listed(), ["so", "customer"], "left"), audited.join(changed, ["job", "since"]), latest)
 
 
 def _periods(found: DataFrame, audited: DataFrame, latest: dt.date | None) -> DataFrame:
-    """Unbroken runs of audited days on which a customer has a mismatch."""
+    """Unbroken runs of audited days on which a customer has a mismatch and is not ``listed`` yet."""
     order = Window.partitionBy("job", "folder").orderBy("day")
     days = audited.select("*", F.row_number().over(order).alias("turn"), F.lead("day").over(order).alias("next_day"))
     by_customer = Window.partitionBy("job", "folder", "customer").orderBy("turn")
-    rows = found.join(F.broadcast(days), ["job", "folder", "day"]).withColumn("run", F.col("turn") - F.row_number().over(by_customer))
+    kept = found.join(F.broadcast(days), ["job", "folder", "since"]).where(F.col("listed").isNull() | (F.col("day") < F.col("listed")))
+    rows = kept.withColumn("run", F.col("turn") - F.row_number().over(by_customer))
     last = F.max_by(F.struct("next_day", "labels"), "turn").alias("last")
     return (
         rows.groupBy("job", "folder", "customer", "run")

@@ -104,6 +104,15 @@ def test_ageing_equals_auditing_every_day(spark, history):
     assert {r[4] for r in found} == {None, dt.date(2026, 12, 3), dt.date(2026, 12, 4)}
 
 
+def test_ageing_audits_only_days_with_exports(spark, history, monkeypatch):
+    store = ConformedStore.load(history, new_work_dir(spark, "conformed"), buckets=2)
+    made, audited = ConformedStore.audit, []
+    monkeypatch.setattr(ConformedStore, "audit", lambda self, scopes, until=None: audited.append(until) or made(self, scopes, until))
+    mismatch_ageing(store, history.audit_scopes)
+    # The fourth day brought only an exception list.
+    assert sorted(audited) == [dt.date(2026, 12, n) for n in (1, 2, 3, 5)]
+
+
 def test_ageing_without_files_is_empty(spark, history):
     none = {name: getattr(history, name).where("false") for name in ("export_files", "base_rows", "partner_links", "exception_rows")}
     store = ConformedStore.load(history.with_tables(**none), new_work_dir(spark, "conformed"), buckets=2)
